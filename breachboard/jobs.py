@@ -11,10 +11,9 @@ return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from breachboard.model import INCIDENT_COLUMNS, Model
-from breachboard.operators import cleaning, quality, reports
+from breachboard.operators import analytics, cleaning, quality, reports
 from breachboard.sources.tables import read_model
 
 NUMERIC_MEASURES = ["financial_loss_ngn", "affected_users", "resolution_time_hours"]
@@ -214,5 +213,66 @@ def key_findings(spark: SparkSession, root: str) -> DataFrame:
     return reports.key_findings(cleaned_model(spark, root))
 
 
-def _lit_date(s: str):
-    return F.to_date(F.lit(s))
+# Further analyses -------------------------------------------------------
+
+
+def incidents_between_dates(
+    spark: SparkSession, root: str, start: str = "2023-01-01", end: str = "2023-12-31"
+) -> DataFrame:
+    return analytics.incidents_between_dates(cleaned_model(spark, root), start, end)
+
+
+def loss_share_within_sector(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.loss_share_within_sector(cleaned_model(spark, root))
+
+
+def yoy_loss_change(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.yoy_loss_change(cleaned_model(spark, root))
+
+
+def attack_growth_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.attack_growth_ranking(cleaned_model(spark, root))
+
+
+def severity_mismatch_audit(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.severity_mismatch_audit(cleaned_model(spark, root))
+
+
+def monthly_loss_trend(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.monthly_loss_trend(cleaned_model(spark, root))
+
+
+def sector_year_severity_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.sector_year_severity_rollup(cleaned_model(spark, root))
+
+
+def city_loss_exposure(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.city_loss_exposure(cleaned_model(spark, root))
+
+
+def team_resolution_time_stats(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.team_resolution_time_stats(cleaned_model(spark, root))
+
+
+def open_backlog_by_team(spark: SparkSession, root: str, as_of: str = "2025-01-31") -> DataFrame:
+    return analytics.open_backlog_by_team(cleaned_model(spark, root), as_of)
+
+
+def org_incident_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.org_incident_intervals(cleaned_model(spark, root))
+
+
+def weekday_incident_profile(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.weekday_incident_profile(cleaned_model(spark, root))
+
+
+def attack_mix_by_sector(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.attack_mix_by_sector(cleaned_model(spark, root))
+
+
+def resolution_rate_by_sector(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.resolution_rate_by_sector(cleaned_model(spark, root))
+
+
+def loss_outliers_by_attack(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.loss_outliers_by_attack(cleaned_model(spark, root))
