@@ -14,7 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from breachboard.model import INCIDENT_COLUMNS, Model
 from breachboard.operators import analytics, cleaning, quality, reports
-from breachboard.sources.tables import read_model
+from breachboard.operators import feed as feed_ops
+from breachboard.plans import extract as extract_plan
+from breachboard.plans import snapshot as snapshot_plan
+from breachboard.plans import suite as suite_plan
+from breachboard.plans.ingest import ingest_feed_batch
+from breachboard.plans.merge import (
+    merge_feed_snapshot,
+    refresh_year_totals,
+    touched_years,
+    write_year_totals,
+    year_totals,
+)
+from breachboard.sources.feed import ingest_feed
+from breachboard.sources.tables import read_feed, read_model
+from breachboard.sources.workspace import new_location
 
 NUMERIC_MEASURES = ["financial_loss_ngn", "affected_users", "resolution_time_hours"]
 
@@ -276,3 +290,69 @@ def resolution_rate_by_sector(spark: SparkSession, root: str) -> DataFrame:
 
 def loss_outliers_by_attack(spark: SparkSession, root: str) -> DataFrame:
     return analytics.loss_outliers_by_attack(cleaned_model(spark, root))
+
+
+# Incident feed --------------------------------------------------------------
+
+
+def _valid_feed(spark: SparkSession, root: str) -> DataFrame:
+    return ingest_feed(read_feed(spark, root)).valid
+
+
+def ingest_incident_feed(spark: SparkSession, root: str) -> DataFrame:
+    return ingest_feed_batch(spark, read_feed(spark, root), new_location(spark, "feed-ingest"))
+
+
+def feed_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
+    return feed_ops.feed_delivery_audit(read_feed(spark, root), raw_model(spark, root).incidents)
+
+
+def merge_feed_into_incidents(spark: SparkSession, root: str) -> DataFrame:
+    target = quality.deduplicate(raw_model(spark, root).incidents)
+    result = merge_feed_snapshot(spark, target, _valid_feed(spark, root), new_location(spark, "merged"))
+    return result.merged
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    return feed_ops.late_arrival_report(_valid_feed(spark, root))
+
+
+def incident_status_history(spark: SparkSession, root: str) -> DataFrame:
+    return feed_ops.incident_status_history(
+        _valid_feed(spark, root), cleaned_model(spark, root).incidents
+    )
+
+
+def status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    state = feed_ops.incident_state(_valid_feed(spark, root))
+    return feed_ops.status_transitions(cleaned_model(spark, root).incidents, state)
+
+
+def incremental_year_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Store per-year totals of the deduplicated incidents, merge the feed,
+    then recompute and overwrite only the years the merge touched."""
+    base = new_location(spark, "year-totals")
+    target = quality.deduplicate(raw_model(spark, root).incidents)
+    totals_path = f"{base}/totals"
+    write_year_totals(year_totals(target), totals_path)
+    valid = _valid_feed(spark, root)
+    merged = merge_feed_snapshot(spark, target, valid, f"{base}/merged")
+    return refresh_year_totals(spark, merged.location, touched_years(target, valid), totals_path)
+
+
+# Durable outputs ------------------------------------------------------------
+
+
+def build_clean_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    snap = snapshot_plan.build_clean_snapshot(spark, raw_model(spark, root), new_location(spark, "snapshot"))
+    return snap.model.incidents
+
+
+def publish_dashboard_extract(spark: SparkSession, root: str) -> DataFrame:
+    return extract_plan.publish_dashboard_extract(
+        spark, cleaned_model(spark, root), new_location(spark, "dashboard-extract")
+    )
+
+
+def incident_report_suite(spark: SparkSession, root: str) -> DataFrame:
+    return suite_plan.run_report_suite(spark, raw_model(spark, root), new_location(spark, "report-suite"))
