@@ -34,8 +34,9 @@ HEADER = (
     "financial_loss_ngn,affected_users,resolution_time_hours,team_id"
 )
 
-# A comma is a separator when an even number of quotes follows it.
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# A comma is a separator when an even number of quotes follows it. The
+# quantifiers are possessive so that a quote-free line never backtracks.
+_SPLIT = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 _QUOTED = r'(?s)\A"(.*)"\z'
 _INTEGER = r"\A-?[0-9]+\z"
 _DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -46,34 +47,37 @@ LINE_KEY = ["file_name", "received_at", "line_no"]
 PARSED_COLUMNS = LINE_KEY + INCIDENT_COLUMNS
 
 
-def _field(i: int) -> Column:
-    """Field ``i`` (1-based), unquoted; NULL when empty or absent."""
-    return F.nullif(F.get(F.col("__fields"), i - 1), F.lit(""))
-
-
 def _integer_ok(f: Column) -> Column:
     return f.isNull() | (f.rlike(_INTEGER) & f.try_cast("bigint").isNotNull())
 
 
 def parse_feed_lines(feed: DataFrame) -> DataFrame:
     """Add ``kind``, ``reason`` and the ten typed incident columns to feed
-    rows (``file_name``, ``line_no``, ``line``, ``received_at``)."""
+    rows (``file_name``, ``line_no``, ``line``, ``received_at``).
+
+    Work is staged in separate columns (text, fields, reason, kind) so that
+    each regular expression runs once per line.
+    """
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
-    staged = feed.withColumn("__text", text).withColumn(
-        "__fields",
-        F.transform(F.split(F.col("__text"), _SPLIT, -1), lambda f: F.regexp_replace(f, _QUOTED, "$1")),
+    fields = F.transform(
+        F.split(F.col("__text"), _SPLIT, -1), lambda x: F.regexp_replace(x, _QUOTED, "$1")
     )
-    f = {i: _field(i) for i in range(1, 11)}
-    parsed_date = F.try_to_date(f[2], "yyyy-MM-dd")
+    staged = feed.withColumn("__text", text).withColumn("__fields", fields)
+    staged = staged.select(
+        "*",
+        F.size("__fields").alias("__n"),
+        *[F.nullif(F.get(F.col("__fields"), i - 1), F.lit("")).alias(f"__f{i}") for i in range(1, 11)],
+    ).withColumn("__date", F.try_to_date(F.col("__f2"), "yyyy-MM-dd"))
+    f = {i: F.col(f"__f{i}") for i in range(1, 11)}
     checks = [
-        ("field_count", F.size("__fields") == 10),
+        ("field_count", F.col("__n") == 10),
         ("incident_id", f[1].isNotNull() & _integer_ok(f[1])),
         (
             "incident_date",
             f[2].isNotNull()
             & f[2].rlike(_DATE)
-            & parsed_date.isNotNull()
-            & (F.date_format(parsed_date, "yyyy-MM-dd") == f[2]),
+            & F.col("__date").isNotNull()
+            & (F.date_format(F.col("__date"), "yyyy-MM-dd") == f[2]),
         ),
         ("org_id", _integer_ok(f[3])),
         ("attack_type_id", _integer_ok(f[4])),
@@ -92,13 +96,14 @@ def parse_feed_lines(feed: DataFrame) -> DataFrame:
     kind = (
         F.when(F.col("__text") == "", F.lit("blank"))
         .when(F.col("__text") == HEADER, F.lit("header"))
-        .when(reason.isNull(), F.lit("valid"))
+        .when(F.col("__reason").isNull(), F.lit("valid"))
         .otherwise(F.lit("malformed"))
     )
-    is_valid = kind == "valid"
+    staged = staged.withColumn("__reason", reason).withColumn("kind", kind)
+    is_valid = F.col("kind") == "valid"
     typed = {
         "incident_id": f[1].try_cast("bigint"),
-        "incident_date": parsed_date,
+        "incident_date": F.col("__date"),
         "org_id": f[3].try_cast("bigint"),
         "attack_type_id": f[4].try_cast("bigint"),
         "severity": f[5],
@@ -110,8 +115,8 @@ def parse_feed_lines(feed: DataFrame) -> DataFrame:
     }
     return staged.select(
         *feed.columns,
-        kind.alias("kind"),
-        F.when(kind == "malformed", reason).alias("reason"),
+        "kind",
+        F.when(F.col("kind") == "malformed", F.col("__reason")).alias("reason"),
         *[F.when(is_valid, expr).alias(name) for name, expr in typed.items()],
     )
 
