@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from breachboard.model import INCIDENT_COLUMNS, Model
-from breachboard.operators import analytics, cleaning, quality, reports
+from breachboard.operators import analytics, cleaning, models, quality, reports, sketches
 from breachboard.operators import feed as feed_ops
 from breachboard.plans import extract as extract_plan
 from breachboard.plans import snapshot as snapshot_plan
@@ -356,3 +356,37 @@ def publish_dashboard_extract(spark: SparkSession, root: str) -> DataFrame:
 
 def incident_report_suite(spark: SparkSession, root: str) -> DataFrame:
     return suite_plan.run_report_suite(spark, raw_model(spark, root), new_location(spark, "report-suite"))
+
+
+# Sketches and models --------------------------------------------------------
+
+
+def approx_loss_quantiles_by_sector(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_loss_quantiles_by_sector(cleaned_model(spark, root))
+
+
+def approx_distinct_orgs_by_sector_year(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_orgs_by_sector_year(cleaned_model(spark, root))
+
+
+def approx_frequent_targets(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_frequent_targets(cleaned_model(spark, root))
+
+
+def sampled_total_loss_estimate(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.sampled_total_loss_estimate(cleaned_model(spark, root))
+
+
+def org_risk_segments(spark: SparkSession, root: str) -> DataFrame:
+    return models.org_risk_segments(cleaned_model(spark, root))
+
+
+def loss_estimate_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train the loss model, save it for scoring new incidents, store the
+    held-out error beside the median baseline, and return the held-out
+    predictions."""
+    base = new_location(spark, "loss-model")
+    trained = models.train_loss_model(cleaned_model(spark, root))
+    trained.model.write().save(f"{base}/model")
+    trained.metrics.write.parquet(f"{base}/metrics")
+    return trained.predictions
