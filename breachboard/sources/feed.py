@@ -113,12 +113,16 @@ def parse_feed_lines(feed: DataFrame) -> DataFrame:
         "resolution_time_hours": f[9].try_cast("double"),
         "team_id": f[10].try_cast("bigint"),
     }
-    return staged.select(
-        *feed.columns,
-        "kind",
+    out = [
+        *[F.col(c) for c in feed.columns],
+        F.col("kind"),
         F.when(F.col("kind") == "malformed", F.col("__reason")).alias("reason"),
         *[F.when(is_valid, expr).alias(name) for name, expr in typed.items()],
-    )
+    ]
+    # Emitting the row through a generator stops later filters (on kind, for
+    # instance) from being pushed below the parse, where the optimizer would
+    # repeat the field split inside the filter for every field reference.
+    return staged.select(F.inline(F.array(F.struct(*out))))
 
 
 @dataclass(frozen=True)
