@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from breachboard.functions.dates import month_start, weekday_name
 from breachboard.functions.numeric import percent, rounded_percent
 from breachboard.functions.text import sentence_case
-from breachboard.model import OPEN_STATUSES, RESOLVED_STATUS, Model
-from breachboard.operators.joins import bounded_broadcast
+from breachboard.model import OPEN_STATUSES, RESOLVED_STATUS, SMALL_DIMENSION_MAX_ROWS, Model
+from breachboard.operators.joins import bounded_broadcast, row_count_at_most
 from breachboard.operators.reports import attack_loss_growth, is_open
 
 LOSS = "financial_loss_ngn"
@@ -50,8 +50,7 @@ def loss_share_within_sector(m: Model) -> DataFrame:
     """Beside each incident, its sector's total loss and its percentage share.
 
     Sector totals come from a per-organisation pre-aggregate; the resulting
-    table has one row per sector and is joined back (broadcast once its size
-    is checked) instead of a window partitioned by sector, which would put a
+    table has one row per sector and is joined back instead of a window partitioned by sector, which would put a
     whole sector in one task.
     """
     per_org = m.incidents.groupBy("org_id").agg(F.sum(LOSS).alias("l"))
@@ -59,7 +58,9 @@ def loss_share_within_sector(m: Model) -> DataFrame:
     totals = per_org.join(orgs, "org_id").groupBy("sector").agg(_sum28("l").alias("sector_total"))
     totals = totals.withColumnRenamed("sector", "sector_key")
     rows = sector_of_incident(m).select("incident_id", "sector", LOSS)
-    joined = rows.join(bounded_broadcast(totals), F.col("sector").eqNullSafe(F.col("sector_key")))
+    # One row per sector value: adaptive execution broadcasts it at run time
+    # once its measured size is known to be small.
+    joined = rows.join(totals, F.col("sector").eqNullSafe(F.col("sector_key")))
     return joined.select(
         "incident_id",
         "sector",
@@ -339,7 +340,13 @@ def resolution_rate_by_sector(m: Model) -> DataFrame:
 
 
 def exact_quantile_by_group(
-    df: DataFrame, group: str, value: str, q: float, accuracy: int = 10_000, margin: float = 0.002
+    df: DataFrame,
+    group: str,
+    value: str,
+    q: float,
+    accuracy: int = 100_000,
+    margin: float | None = None,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Exact lower order statistic per group: the smallest value ``v`` with at
     least ``q`` of the group's non-NULL values ``<= v``.
@@ -351,7 +358,19 @@ def exact_quantile_by_group(
     the rows inside it are ranked. A group whose bracket misses (which the
     sketch's error bound makes unlikely) falls back to ranking all its values,
     so the result is always exact.
+
+    The sketch's rank error is at most ``n / accuracy``; the default margin is
+    twenty times that, so about ``40 / accuracy`` of a group's rows are ranked.
+    Per-group tables are broadcast only when the caller has proven the number
+    of groups small (``few_groups``); otherwise adaptive execution picks the
+    join from their measured size.
     """
+    if margin is None:
+        margin = 20.0 / accuracy
+
+    def small(t: DataFrame) -> DataFrame:
+        return F.broadcast(t) if few_groups else t
+
     vals = df.where(F.col(value).isNotNull()).select(group, value)
     lo_q, hi_q = max(0.0, q - margin), min(1.0, q + margin)
     sketch = vals.groupBy(group).agg(
@@ -360,7 +379,7 @@ def exact_quantile_by_group(
     ).select(group, "n", F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"))
     need = F.ceil(F.col("n").cast("decimal(20,0)") * F.lit(str(q)).cast("decimal(12,10)")).cast("long")
     sketch = sketch.withColumn("k", F.greatest(need, F.lit(1)))
-    sk = bounded_broadcast(sketch)
+    sk = small(sketch)
     counted = vals.join(sk, group).groupBy(group).agg(
         F.count_if(F.col(value) < F.col("lo")).alias("below"),
         F.count_if(F.col(value) <= F.col("hi")).alias("upto"),
@@ -376,7 +395,7 @@ def exact_quantile_by_group(
         "lo",
         "hi",
     )
-    pb = bounded_broadcast(plan)
+    pb = small(plan)
     cand = vals.join(pb, group).where(
         ~F.col("ok") | ((F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi")))
     )
@@ -388,10 +407,14 @@ def exact_quantile_by_group(
 def loss_outliers_by_attack(m: Model, q: float = 0.99) -> DataFrame:
     """Incidents whose loss exceeds the exact ``q`` order statistic of losses
     of the same attack type."""
-    attacks = bounded_broadcast(m.attack_types.select("attack_type_id", "attack_name"))
+    attacks = m.attack_types.select("attack_type_id", "attack_name")
+    few = row_count_at_most(attacks, SMALL_DIMENSION_MAX_ROWS)
+    if few:
+        attacks = F.broadcast(attacks)
     rows = m.incidents.where(F.col(LOSS).isNotNull()).join(attacks, "attack_type_id")
-    p = exact_quantile_by_group(rows, "attack_type_id", LOSS, q).withColumnRenamed("quantile", "p99")
-    out = rows.join(bounded_broadcast(p), "attack_type_id").where(F.col(LOSS) > F.col("p99"))
+    p = exact_quantile_by_group(rows, "attack_type_id", LOSS, q, few_groups=few)
+    p = p.withColumnRenamed("quantile", "p99")
+    out = rows.join(F.broadcast(p) if few else p, "attack_type_id").where(F.col(LOSS) > F.col("p99"))
     return out.select(
         "incident_id",
         "attack_name",
