@@ -3,8 +3,10 @@
 Deduplication is the one operator that must shuffle whole fact rows: every
 copy of an incident id has to meet its siblings. It is written as "keep the
 first row of each id" so that Spark can apply a per-partition group limit
-before the shuffle. Every other audit reduces the table with partial
-aggregation first.
+before the shuffle. Listing the surplus copies needs every copy numbered;
+that goes through ``number_within_groups``, which spreads a heavily repeated
+id over many tasks instead of one. Every other audit reduces the table with
+partial aggregation first.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import types as T
 
 from breachboard.model import FOREIGN_KEYS, INCIDENT_COLUMNS, INCIDENT_PAYLOAD, KEYS, Model
 from breachboard.operators.joins import bounded_broadcast
+from breachboard.operators.numbering import number_within_groups
 
 
 def survivor_order(columns: Sequence[str] = INCIDENT_PAYLOAD) -> list[Column]:
@@ -27,11 +30,11 @@ def survivor_order(columns: Sequence[str] = INCIDENT_PAYLOAD) -> list[Column]:
 def number_copies(
     df: DataFrame, keys: Sequence[str] = ("incident_id",), order: Sequence[str] | None = None
 ) -> DataFrame:
-    """Add ``rn``: 1, 2, ... within each key, in survivor order."""
+    """Add ``rn``: 1, 2, ... within each key, in survivor order. A key's
+    copies are numbered across several tasks when it has many."""
     if order is None:
         order = [c for c in df.columns if c not in keys]
-    w = Window.partitionBy(*keys).orderBy(*survivor_order(order))
-    return df.withColumn("rn", F.row_number().over(w))
+    return number_within_groups(df, keys, survivor_order(order), rn="rn")
 
 
 def find_duplicates(
@@ -46,8 +49,15 @@ def deduplicate(
     df: DataFrame, keys: Sequence[str] = ("incident_id",), order: Sequence[str] | None = None
 ) -> DataFrame:
     """Keep one row per key: the first in survivor order. The choice depends
-    only on the rows' values, never on partitioning or arrival order."""
-    return number_copies(df, keys, order).where(F.col("rn") == 1).drop("rn")
+    only on the rows' values, never on partitioning or arrival order.
+
+    Written as a window filter ``rn = 1`` so that Spark limits each key to
+    one row per task before the shuffle; a hot key then moves one row per
+    map task, not all its copies."""
+    if order is None:
+        order = [c for c in df.columns if c not in keys]
+    w = Window.partitionBy(*keys).orderBy(*survivor_order(order))
+    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
 def check_foreign_keys(
