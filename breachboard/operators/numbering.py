@@ -197,6 +197,15 @@ def number_within_groups(
     return _expand(starts, cols, rn, lag)
 
 
+def expand_counts(df: DataFrame, count: str, first: int, rn: str) -> DataFrame:
+    """Each row of ``df`` repeated ``count`` times, numbered ``first``,
+    ``first + 1``, ... in ``rn``; the ``count`` column is dropped. Large
+    counts are expanded in chunks spread over tasks."""
+    cols = [c for c in df.columns if c != count]
+    starts = df.select(*cols, F.col(count).cast("long").alias(_MULT), F.lit(first).cast("long").alias("__start"))
+    return _expand(starts.where(F.col(_MULT) > 0), cols, rn, [])
+
+
 def _expand(starts: DataFrame, cols: Sequence[str], rn: str, lag: Sequence[str]) -> DataFrame:
     """Each distinct row back into its copies, numbered from ``__start``.
     Copy 1 keeps the carried previous values; later copies follow a copy
@@ -210,7 +219,7 @@ def _expand(starts: DataFrame, cols: Sequence[str], rn: str, lag: Sequence[str])
             "__chunk",
             F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(_MULT) - 1) / EXPAND_CHUNK).cast("long"))),
         )
-        .repartition("__start", "__chunk")
+        .repartition(*cols, "__start", "__chunk")
         .withColumn(
             "__i",
             F.explode(

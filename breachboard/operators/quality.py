@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from breachboard.model import FOREIGN_KEYS, INCIDENT_COLUMNS, INCIDENT_PAYLOAD, KEYS, Model
 from breachboard.operators.joins import bounded_broadcast
-from breachboard.operators.numbering import number_within_groups
+from breachboard.operators.numbering import expand_counts, number_within_groups
 
 
 def survivor_order(columns: Sequence[str] = INCIDENT_PAYLOAD) -> list[Column]:
@@ -45,6 +45,15 @@ def find_duplicates(
     return number_copies(df, keys, order).where(F.col("rn") > 1)
 
 
+def surplus_copy_numbers(df: DataFrame, keys: Sequence[str] = ("incident_id",)) -> DataFrame:
+    """``keys`` and ``copy_number`` for every surplus copy: 2..n for a key
+    with n rows. Equal to the numbers ``find_duplicates`` gives, but from a
+    per-key count that Spark pre-aggregates before the shuffle, without
+    moving whole rows."""
+    counts = df.groupBy(*keys).agg((F.count(F.lit(1)) - 1).alias("__surplus"))
+    return expand_counts(counts, "__surplus", 2, "copy_number")
+
+
 def deduplicate(
     df: DataFrame, keys: Sequence[str] = ("incident_id",), order: Sequence[str] | None = None
 ) -> DataFrame:

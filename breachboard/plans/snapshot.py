@@ -60,10 +60,10 @@ def build_clean_snapshot(spark: SparkSession, raw: Model, location: str) -> Snap
     base = location.rstrip("/")
     quality.check_foreign_keys(raw).write.mode("errorifexists").parquet(f"{base}/foreign_key_violations")
 
-    surplus = quality.find_duplicates(raw.incidents).select(
+    surplus = quality.surplus_copy_numbers(raw.incidents).select(
         F.lit("incidents").alias("table_name"),
         F.col("incident_id").alias("key_value"),
-        F.col("rn").cast("long").alias("copy_number"),
+        F.col("copy_number").cast("long").alias("copy_number"),
     )
     dims = quality.dimension_duplicate_audit(raw).select(
         "table_name", "key_value", F.col("copies").alias("copy_number")

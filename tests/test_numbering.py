@@ -44,3 +44,16 @@ def test_large_multiplicity_is_expanded_in_chunks(spark, monkeypatch):
     df = spark.createDataFrame(rows, "k string, t int")
     got = numbering.number_within_groups(df, ["k"], [F.col("t")], lag=["t"], partitions=3)
     assert sorted(got.collect(), key=repr) == _window_numbers(df, ["k"], [F.col("t")], ["t"])
+
+
+def test_surplus_copy_numbers_match_find_duplicates(spark, monkeypatch):
+    import breachboard.operators.numbering as numbering
+    from breachboard.operators import quality
+
+    monkeypatch.setattr(numbering, "EXPAND_CHUNK", 3)
+    rows = [(1, "a")] * 9 + [(1, "b")] * 2 + [(2, "x")] + [(None, "n")] * 4 + [(3, None), (3, "c")]
+    df = spark.createDataFrame(rows, "incident_id long, v string")
+    got = sorted(quality.surplus_copy_numbers(df).collect(), key=repr)
+    want = sorted(quality.find_duplicates(df).select("incident_id", F.col("rn").alias("copy_number")).collect(), key=repr)
+    assert got == want
+    assert len(got) == 10 + 3 + 1
