@@ -390,3 +390,15 @@ def loss_estimate_model(spark: SparkSession, root: str) -> DataFrame:
     trained.model.write().save(f"{base}/model")
     trained.metrics.write.parquet(f"{base}/metrics")
     return trained.predictions
+
+
+def sector_attack_trend(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.sector_attack_trend(cleaned_model(spark, root))
+
+
+def repeat_victim_rate(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.repeat_victim_rate(cleaned_model(spark, root))
+
+
+def affected_users_per_loss(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.affected_users_per_loss(cleaned_model(spark, root))

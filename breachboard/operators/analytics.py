@@ -422,3 +422,101 @@ def loss_outliers_by_attack(m: Model, q: float = 0.99) -> DataFrame:
         F.col("p99").cast("decimal(18,2)"),
         F.when(F.col("p99") != 0, F.col(LOSS).cast("double") / F.col("p99").cast("double")).alias("ratio"),
     )
+
+
+def sector_attack_trend(m: Model) -> DataFrame:
+    """Per sector, attack name and calendar year: incidents and loss, and the
+    change from the most recent earlier year in which the same sector saw the
+    same attack (NULL for its first year).
+
+    Incidents are first reduced to (organisation, attack type, year), so the
+    join with the dimensions and the window run on aggregated rows: the
+    window's partitions hold one row per year of a (sector, attack) pair.
+    """
+    per = (
+        m.incidents.where(F.col("incident_date").isNotNull())
+        .groupBy("org_id", "attack_type_id", F.year("incident_date").alias("year"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(LOSS).alias("l"))
+    )
+    attacks = bounded_broadcast(m.attack_types.select("attack_type_id", "attack_name"))
+    j = per.join(m.organizations.select("org_id", "sector"), "org_id").join(attacks, "attack_type_id")
+    cur = j.groupBy("sector", "attack_name", "year").agg(
+        F.sum("n").cast("long").alias("incident_count"), _sum28("l").alias("total_loss")
+    )
+    w = Window.partitionBy("sector", "attack_name").orderBy("year")
+    out = cur.select(
+        "*",
+        F.lag("year").over(w).alias("previous_year"),
+        F.lag("incident_count").over(w).alias("previous_count"),
+        F.lag("total_loss").over(w).alias("previous_loss"),
+    )
+    return out.select(
+        "sector",
+        "attack_name",
+        F.col("year").cast("int"),
+        "incident_count",
+        "total_loss",
+        F.col("previous_year").cast("int"),
+        (F.col("incident_count") - F.col("previous_count")).cast("long").alias("count_change"),
+        (F.col("total_loss") - F.col("previous_loss")).cast("decimal(28,2)").alias("loss_change"),
+    )
+
+
+def repeat_victim_rate(m: Model) -> DataFrame:
+    """Per sector and calendar year: organisations with at least one dated
+    incident that year, how many of them were also hit the year before, and
+    that share in percent.
+
+    Organisation-years are made distinct with partial aggregation and matched
+    with the year before by an equi-join on (organisation, year), so no step
+    holds one organisation's incidents together.
+    """
+    hit = (
+        m.incidents.where(F.col("org_id").isNotNull() & F.col("incident_date").isNotNull())
+        .select("org_id", F.year("incident_date").alias("year"))
+        .distinct()
+    )
+    before = hit.select("org_id", (F.col("year") + 1).alias("year"), F.lit(True).alias("__prev"))
+    flagged = hit.join(before, ["org_id", "year"], "left")
+    sectors = m.organizations.select("org_id", "sector").distinct()
+    per = flagged.join(sectors, "org_id").groupBy("sector", "year").agg(
+        F.count(F.lit(1)).alias("affected_orgs"), F.count_if(F.col("__prev").isNotNull()).alias("repeat_orgs")
+    )
+    return per.select(
+        "sector",
+        F.col("year").cast("int"),
+        F.col("affected_orgs").cast("long"),
+        F.col("repeat_orgs").cast("long"),
+        rounded_percent("repeat_orgs", "affected_orgs").alias("repeat_pct"),
+    )
+
+
+def affected_users_per_loss(m: Model) -> DataFrame:
+    """Per attack name: loss per affected user over the incidents that record
+    both measures, with the incidents lacking either measure counted apart so
+    that the ratio is not read as covering them."""
+    both = F.col(LOSS).isNotNull() & F.col("affected_users").isNotNull()
+    per = m.incidents.groupBy("attack_type_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(both).alias("measured"),
+        F.sum(F.when(both, F.col(LOSS))).alias("l"),
+        F.sum(F.when(both, F.col("affected_users"))).alias("u"),
+    )
+    attacks = bounded_broadcast(m.attack_types.select("attack_type_id", "attack_name"))
+    agg = per.join(attacks, "attack_type_id").groupBy("attack_name").agg(
+        F.sum("n").cast("long").alias("incidents"),
+        F.sum("measured").cast("long").alias("measured_incidents"),
+        _sum28("l").alias("measured_loss"),
+        F.sum("u").cast("long").alias("measured_users"),
+    )
+    return agg.select(
+        "attack_name",
+        "incidents",
+        "measured_incidents",
+        (F.col("incidents") - F.col("measured_incidents")).alias("unmeasured_incidents"),
+        "measured_loss",
+        "measured_users",
+        (F.col("measured_loss").cast("double") / F.nullif(F.col("measured_users"), F.lit(0)).cast("double")).alias(
+            "loss_per_user"
+        ),
+    )
