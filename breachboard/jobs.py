@@ -402,3 +402,7 @@ def repeat_victim_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def affected_users_per_loss(spark: SparkSession, root: str) -> DataFrame:
     return analytics.affected_users_per_loss(cleaned_model(spark, root))
+
+
+def org_loss_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.org_loss_concentration(cleaned_model(spark, root))

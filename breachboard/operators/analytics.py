@@ -520,3 +520,94 @@ def affected_users_per_loss(m: Model) -> DataFrame:
             "loss_per_user"
         ),
     )
+
+
+def org_loss_concentration(m: Model, share: float = 0.8, buckets: int = 256, accuracy: int = 100_000) -> DataFrame:
+    """Per sector: organisations with a known loss, their total loss, and the
+    fewest organisations whose losses, largest first, reach ``share`` of
+    the sector total (``top_orgs``), also as a percentage of the sector's
+    organisations. NULL where the sector total is not positive.
+
+    Ranking a sector's organisations in one window would put a sector with
+    most of the organisations in one task. Instead a quantile sketch of the
+    positive organisation totals cuts each sector into ``buckets`` value
+    ranges; bucket sums and counts (a few hundred rows per sector) locate the
+    range where the running total crosses the target, and only that range is
+    ranked, by distinct value, so a large tie block is one row. The count is
+    exact: organisations below the target's range are never needed and equal
+    totals are interchangeable. Totals that are zero or negative never help
+    reach the target, since the running total of the positive totals
+    reaches the sector total first.
+    """
+    per_org = (
+        m.incidents.where(F.col("org_id").isNotNull() & F.col(LOSS).isNotNull())
+        .groupBy("org_id")
+        .agg(F.sum(LOSS).cast("decimal(28,2)").alias("l"))
+    )
+    ot = per_org.join(m.organizations.select("org_id", "sector").distinct(), "org_id")
+    target = F.col("sector_loss") * F.lit(str(share)).cast("decimal(10,9)")
+    totals = ot.groupBy("sector").agg(
+        F.count(F.lit(1)).alias("organizations"), F.sum("l").cast("decimal(28,2)").alias("sector_loss")
+    ).withColumn("target", target)
+
+    def on_sector(left: DataFrame, right: DataFrame) -> DataFrame:
+        r = right.withColumnRenamed("sector", "__s")
+        return left.join(r, left["sector"].eqNullSafe(r["__s"])).drop("__s")
+
+    pos = ot.where(F.col("l") > 0)
+    probs = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
+    cuts = pos.groupBy("sector").agg(F.percentile_approx("l", probs, accuracy).alias("cuts"))
+    bucketed = on_sector(pos, cuts).select(
+        "sector", "l", F.size(F.filter("cuts", lambda c: c < F.col("l"))).alias("bucket")
+    )
+    per_bucket = bucketed.groupBy("sector", "bucket").agg(
+        F.count(F.lit(1)).alias("c"), F.sum("l").alias("s")
+    )
+    w = Window.partitionBy("sector").orderBy(F.col("bucket").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    run = on_sector(per_bucket, totals.select("sector", "target")).select(
+        "sector",
+        "bucket",
+        "target",
+        (F.sum("s").over(w) - F.col("s")).alias("s_before"),
+        (F.sum("c").over(w) - F.col("c")).alias("n_before"),
+        F.sum("s").over(w).alias("s_through"),
+    )
+    crossing = run.where((F.col("s_before") < F.col("target")) & (F.col("target") <= F.col("s_through")))
+
+    inside = bucketed.join(
+        crossing.withColumnRenamed("sector", "__s"),
+        bucketed["sector"].eqNullSafe(F.col("__s")) & (bucketed["bucket"] == crossing["bucket"]),
+    )
+    values = inside.groupBy("sector", "l", "target", "s_before", "n_before").agg(F.count(F.lit(1)).alias("c"))
+    vw = Window.partitionBy("sector").orderBy(F.col("l").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    vrun = values.select(
+        "sector",
+        "l",
+        "c",
+        "target",
+        (F.col("s_before") + F.sum(F.col("c") * F.col("l")).over(vw) - F.col("c") * F.col("l")).alias("sv_before"),
+        (F.col("n_before") + F.sum("c").over(vw) - F.col("c")).alias("nv_before"),
+    )
+    hit = vrun.where(
+        (F.col("sv_before") < F.col("target")) & (F.col("target") <= F.col("sv_before") + F.col("c") * F.col("l"))
+    )
+    # Fewest copies m of value l with sv_before + m * l >= target; the decimal
+    # quotient may be rounded, so its floor is confirmed by multiplication.
+    need = F.col("target") - F.col("sv_before")
+    m0 = F.floor(need / F.col("l")).cast("long")
+    copies = F.when(m0 * F.col("l") >= need, m0).otherwise(m0 + 1)
+    top = hit.select("sector", (F.col("nv_before") + copies).alias("top_orgs"))
+
+    t = totals.withColumnRenamed("sector", "__s")
+    out = t.join(top, t["__s"].eqNullSafe(top["sector"]), "left")
+    return out.select(
+        F.col("__s").alias("sector"),
+        F.col("organizations").cast("long"),
+        "sector_loss",
+        F.when(F.col("sector_loss") > 0, F.col("top_orgs")).cast("long").alias("top_orgs"),
+        F.when(F.col("sector_loss") > 0, rounded_percent("top_orgs", "organizations")).alias("top_orgs_pct"),
+    )
