@@ -41,8 +41,20 @@ def find_duplicates(
     df: DataFrame, keys: Sequence[str] = ("incident_id",), order: Sequence[str] | None = None
 ) -> DataFrame:
     """The surplus copies of each key (n - 1 of n), numbered from 2; copy 1 is
-    the row that ``deduplicate`` keeps."""
-    return number_copies(df, keys, order).where(F.col("rn") > 1)
+    the row that ``deduplicate`` keeps.
+
+    Only rows of repeated keys are numbered. They are found from a per-key
+    count, which Spark combines on the map side, and a semi-join that
+    adaptive execution broadcasts when the repeated keys are few and splits
+    when one key is skewed."""
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    repeated = counts.where(F.col("__n") > 1).select(*[F.col(k).alias("__r_" + k) for k in keys])
+    # NULL keys form a group of their own, so the match is NULL-safe.
+    same = [df[k].eqNullSafe(repeated["__r_" + k]) for k in keys]
+    cond = same[0]
+    for c in same[1:]:
+        cond = cond & c
+    return number_copies(df.join(repeated, cond, "left_semi"), keys, order).where(F.col("rn") > 1)
 
 
 def surplus_copy_numbers(df: DataFrame, keys: Sequence[str] = ("incident_id",)) -> DataFrame:
