@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from breachboard.sources.workspace import shared_root
 
 SEQUENCE_TOKENS = 2048
-LENGTH_STEP = 4
+LENGTH_STEP = 16
+#: Patterns that the planner prices for each piece length, at most.
+MOST_PATTERNS_TRIED = 40
 END_OF_DOCUMENT = 1
 RANKING_PARTS = 64
 END_OF_TEXT = "<|endoftext|>"
@@ -224,11 +226,11 @@ def choose_patterns(
 
 
 def _solve_patterns(
-    sizes: list[int], demand: list[int], capacity: int, step: int, tolerance: float = 5e-4
+    sizes: list[int], demand: list[int], capacity: int, step: int, tolerance: float = 1e-3
 ) -> list[tuple[dict[int, int], float]]:
     """The linear program: fewest sequences that hold all pieces.
 
-    Column generation with the revised simplex method. It starts from patterns
+    Column generation with the simplex method. It starts from patterns
     of one size each and adds the pattern that the dual prices value most,
     until none is worth more than a sequence or the solution is within
     ``tolerance`` of its lower bound.
@@ -237,23 +239,19 @@ def _solve_patterns(
     room, n = capacity // step, len(sizes)
     wanted = np.array(demand, dtype=float)
     columns = np.diag(room // units).astype(float)
-    inverse = np.diag(1 / np.diag(columns))
-    times = inverse @ wanted
-    for turn in range(1, 40 * n + 1):
-        prices = inverse.sum(axis=0)
+    times = wanted / np.diag(columns)
+    for _ in range(MOST_PATTERNS_TRIED * n):
+        prices = np.linalg.solve(columns.T, np.ones(n))
         worth, column = _best_pattern(prices, units, room)
         if worth <= 1 + 1e-7 or times.sum() <= (prices @ wanted) / worth * (1 + tolerance):
             break
-        change = inverse @ column
-        limits = np.where(change > 1e-9, times / np.where(change > 1e-9, change, 1), np.inf)
-        out = int(np.argmin(limits))
-        columns[:, out] = column
-        row = inverse[out] / change[out]
-        inverse -= np.outer(change, row)
-        inverse[out] = row
-        if turn % 200 == 0:
-            inverse = np.linalg.inv(columns)
-        times = np.maximum(inverse @ wanted, 0)
+        change = np.linalg.solve(columns, column)
+        falls = change > 1e-6
+        if not falls.any():
+            break
+        limits = np.where(falls, times / np.where(falls, change, 1), np.inf)
+        columns[:, int(np.argmin(limits))] = column
+        times = np.maximum(np.linalg.solve(columns, wanted), 0)
     return [
         ({sizes[i]: int(columns[i, j]) for i in np.flatnonzero(columns[:, j])}, times[j])
         for j in np.argsort(-times)
