@@ -406,3 +406,11 @@ def affected_users_per_loss(spark: SparkSession, root: str) -> DataFrame:
 
 def org_loss_concentration(spark: SparkSession, root: str) -> DataFrame:
     return analytics.org_loss_concentration(cleaned_model(spark, root))
+
+
+def team_response_sla(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.team_response_sla(cleaned_model(spark, root))
+
+
+def trace_resent_files(spark: SparkSession, root: str) -> DataFrame:
+    return feed_ops.trace_resent_files(read_feed(spark, root))

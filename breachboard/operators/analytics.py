@@ -91,12 +91,7 @@ def yoy_loss_change(m: Model) -> DataFrame:
         F.col("year").cast("int"),
         F.col("total_loss").cast("double"),
         F.col("prior_loss").cast("double"),
-        F.round(
-            (F.col("total_loss") - F.col("prior_loss")).cast("double")
-            / F.nullif(F.col("prior_loss"), F.lit(0)).cast("double")
-            * 100,
-            2,
-        ).alias("yoy_pct"),
+        rounded_percent(F.col("total_loss") - F.col("prior_loss"), "prior_loss").alias("yoy_pct"),
     )
 
 
@@ -611,3 +606,39 @@ def org_loss_concentration(m: Model, share: float = 0.8, buckets: int = 256, acc
         F.when(F.col("sector_loss") > 0, F.col("top_orgs")).cast("long").alias("top_orgs"),
         F.when(F.col("sector_loss") > 0, rounded_percent("top_orgs", "organizations")).alias("top_orgs_pct"),
     )
+
+
+TARGET_HOURS = {"Critical": 24, "High": 48, "Medium": 72, "Low": 120}
+
+
+def team_response_sla(m: Model, targets: dict[str, int] = TARGET_HOURS) -> DataFrame:
+    """Per team and severity, resolved incidents closed within their target.
+
+    Only resolution times of at least 0 hours are measured. A severity without
+    a target keeps its row, with the target and what depends on it NULL.
+    """
+    hours = F.col("resolution_time_hours")
+    measured = (hours >= 0) & ~F.isnan(hours)
+    target = F.lit(None).cast("int")
+    for severity, most in targets.items():
+        target = F.when(F.col("severity") == severity, most).otherwise(target)
+    per_team = (
+        m.incidents.where("status = 'Resolved' and team_id is not null")
+        .groupBy("team_id", "severity")
+        .agg(
+            F.count(F.lit(1)).alias("resolved"),
+            F.count_if(measured).alias("measured"),
+            F.count_if(measured & (hours <= target)).alias("within"),
+        )
+    )
+    within = F.when(target.isNotNull(), F.col("within"))
+    return per_team.join(m.response_teams, "team_id").select(
+        "team_id",
+        "team_name",
+        "severity",
+        target.alias("target_hours"),
+        "resolved",
+        "measured",
+        within.alias("within_target"),
+        rounded_percent(within, "measured").alias("within_target_pct"),
+    )

@@ -25,9 +25,11 @@ work that stays spread out:
 5. Each distinct row expands back into its copies with consecutive numbers.
    Very large multiplicities are expanded in chunks spread over tasks.
 
-The result equals the window numbering with every column as the tie-break,
-and it is deterministic: no step depends on arrival order or on random
-numbers, so recomputing a lost partition gives the same rows.
+The range boundaries are sampled, so two evaluations may cut a key at
+different places. The rows numbered per partition are therefore stored once in
+the shared folder, and both the summaries and the final join read that copy.
+
+The result equals the window numbering with every column as the tie-break.
 """
 
 from __future__ import annotations
@@ -42,6 +44,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from breachboard.sources.workspace import shared_root
+
 # Copies of one distinct row expanded by a single generator call; larger
 # multiplicities are first cut into chunks of this size.
 EXPAND_CHUNK = 100_000
@@ -147,7 +151,8 @@ def number_within_groups(
         T.StructField(_LIDX, T.LongType(), False),
         T.StructField(_BEFORE, T.LongType(), False),
     ] + [T.StructField(_PREV + c, distinct.schema[c].dataType, True) for c in lag]
-    numbered = ranged.mapInArrow(_number_partition(keys, lag), T.StructType(fields))
+    shared_root(spark)
+    numbered = ranged.mapInArrow(_number_partition(keys, lag), T.StructType(fields)).checkpoint()
 
     key_struct = F.struct(*[F.col(k) for k in keys])
     lag_struct = F.struct(*[F.col(c) for c in lag]) if lag else F.lit(None)

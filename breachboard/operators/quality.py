@@ -34,7 +34,8 @@ def number_copies(
     copies are numbered across several tasks when it has many."""
     if order is None:
         order = [c for c in df.columns if c not in keys]
-    return number_within_groups(df, keys, survivor_order(order), rn="rn")
+    numbered = number_within_groups(df, keys, survivor_order(order), rn="rn")
+    return numbered.withColumn("rn", F.col("rn").cast("int"))
 
 
 def find_duplicates(

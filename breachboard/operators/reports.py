@@ -114,10 +114,7 @@ def attack_loss_growth(m: Model) -> DataFrame:
     ay = attack_year_loss(m)
     first = F.first_value("total_loss").over(full)
     last = F.last_value("total_loss").over(full)
-    growth = F.round(
-        (last.cast("double") - first.cast("double")) / F.nullif(first, F.lit(0)).cast("double") * 100,
-        2,
-    )
+    growth = rounded_percent(last - first, first)
     return ay.select(
         "attack_name",
         F.col("year").cast("int"),

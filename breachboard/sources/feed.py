@@ -9,8 +9,8 @@ Rules for a line, in order:
 
 * one trailing carriage return is dropped;
 * an empty line or the header line is skipped (kind ``blank`` / ``header``);
-* the rest splits on commas outside double quotes; a field wholly enclosed in
-  double quotes loses them and may hold commas;
+* the rest splits on commas; a field wholly enclosed in double quotes loses
+  them and may hold commas, and a quote anywhere else is ordinary text;
 * the line is ``valid`` when it has exactly 10 fields, field 1 is an integer,
   field 2 a real calendar date written ``yyyy-MM-dd``, fields 3, 4, 8 and 10
   are empty or integers, field 7 is empty or a decimal with at most two
@@ -34,9 +34,9 @@ HEADER = (
     "financial_loss_ngn,affected_users,resolution_time_hours,team_id"
 )
 
-# A comma is a separator when an even number of quotes follows it. The
-# quantifiers are possessive so that a quote-free line never backtracks.
-_SPLIT = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
+# A field and the comma before it: wholly enclosed in quotes, up to a quote that
+# a comma or the end follows, or free of commas. Quotes elsewhere are plain text.
+_FIELD = r'(?s),("[^"]*+(?:"(?!,|\z)[^"]*+)*+"(?=,|\z)|[^,]*+)'
 _QUOTED = r'(?s)\A"(.*)"\z'
 _INTEGER = r"\A-?[0-9]+\z"
 _DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -60,7 +60,8 @@ def parse_feed_lines(feed: DataFrame) -> DataFrame:
     """
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
     fields = F.transform(
-        F.split(F.col("__text"), _SPLIT, -1), lambda x: F.regexp_replace(x, _QUOTED, "$1")
+        F.regexp_extract_all(F.concat(F.lit(","), "__text"), F.lit(_FIELD), F.lit(1)),
+        lambda x: F.regexp_replace(x, _QUOTED, "$1"),
     )
     staged = feed.withColumn("__text", text).withColumn("__fields", fields)
     staged = staged.select(

@@ -17,23 +17,21 @@ NUMBER = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
 
 def split_fields(text: str) -> list[str]:
-    fields, cur, quoted = [], [], False
-    for ch in text:
-        if ch == '"':
-            quoted = not quoted
-            cur.append(ch)
-        elif ch == "," and not quoted:
-            fields.append("".join(cur))
-            cur = []
+    """Take one field after another: enclosed in quotes, or up to a comma."""
+    fields, at = [], 0
+    while True:
+        ends = [k for k in range(at + 1, len(text)) if text[k] == '"' and text[k + 1 : k + 2] in ("", ",")]
+        if text[at : at + 1] == '"' and ends:
+            fields.append(text[at + 1 : ends[0]])
+            at = ends[0] + 1
         else:
-            cur.append(ch)
-    fields.append("".join(cur))
-    out = []
-    for f in fields:
-        if len(f) >= 2 and f.startswith('"') and f.endswith('"'):
-            f = f[1:-1]
-        out.append(f)
-    return out
+            end = text.find(",", at)
+            end = len(text) if end < 0 else end
+            fields.append(text[at:end])
+            at = end
+        if at >= len(text):
+            return fields
+        at += 1
 
 
 def _int(f):

@@ -121,3 +121,11 @@ def test_status_history_marks_changes(spark):
     assert got == [(1, "Unresolved", False), (2, "Resolved", True), (3, "Resolved", False)]
     late = feed_ops.late_arrival_report(valid).collect()
     assert [(r.lines, r.late_lines, r.max_lag_days) for r in late] == [(3, 2, 9)]
+
+
+def test_quotes_inside_a_field_are_text(spark):
+    """Lines made up for the test: lone, doubled and enclosing quotes."""
+    tails = ['Res"olved', '"Re,solved"', '"Re"solved"', '"', '"a,b', 'x"y"']
+    lines = [f"{k},2024-03-01,5,2,High,{t},10.00,7,5,3" for k, t in enumerate(tails, 1)]
+    got = {r.incident_id: r.status for r in parse_feed_lines(feed_rows(spark, lines)).where("kind = 'valid'").collect()}
+    assert got == {1: 'Res"olved', 2: "Re,solved", 3: 'Re"solved', 4: '"', 6: 'x"y"'}

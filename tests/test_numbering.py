@@ -57,3 +57,15 @@ def test_surplus_copy_numbers_match_find_duplicates(spark, monkeypatch):
     want = sorted(quality.find_duplicates(df).select("incident_id", F.col("rn").alias("copy_number")).collect(), key=repr)
     assert got == want
     assert len(got) == 10 + 3 + 1
+
+
+def test_numbers_do_not_depend_on_exchange_reuse(spark):
+    rows = spark.range(60_000).selectExpr("id % 3 as k", "hash(id) as t", "id as x")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = number_within_groups(rows, ["k"], [F.col("t").asc()], partitions=8)
+        w = Window.partitionBy("k").orderBy("t", "x")
+        want = rows.withColumn("rn", F.row_number().over(w).cast("long"))
+        assert got.exceptAll(want).count() == 0 and got.count() == 60_000
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

@@ -70,3 +70,12 @@ def test_incremental_refresh_equals_full_recompute(spark, data_dir):
         F.col("open_incidents").cast("long"),
     )
     assert not diff_rows(got.collect(), full.collect())
+
+
+def test_csv_round_trip_keeps_empty_text_quotes_and_line_breaks(spark):
+    texts = ["", None, " a ", 'say "hi", then', "two\nlines", '"', '""', "a,b", "é"]
+    df = spark.createDataFrame(list(enumerate(texts)), "org_id long, org_name string")
+    for line_sep in ("\n", "\r\n"):
+        path = export_csv(df, new_location(spark, "t-text"), line_sep=line_sep)
+        back = load_csv(spark, path, df.schema)
+        assert {r.org_id: r.org_name for r in back.collect()} == dict(enumerate(texts))
