@@ -2,20 +2,33 @@
 
 ``root`` is a folder holding the Parquet tables ``incidents``,
 ``organizations``, ``attack_types``, ``response_teams`` and ``incident_feed``.
-Each callable reads the raw tables, applies the cleaning the query is defined
-over, and returns a lazy DataFrame; jobs that must persist something (a
-snapshot, an extract, a model) write it under the session's shared folder and
-return what they wrote, read back.
+Checks and cleaning steps read the raw tables. Reports read cleaned tables,
+which the first report of a session stores and later ones share. All return a
+lazy DataFrame; jobs that must persist something (a snapshot, an extract, a
+model) write it under the session's shared folder and return what they wrote,
+read back.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from breachboard.model import INCIDENT_COLUMNS, Model
-from breachboard.operators import analytics, cleaning, models, quality, reports, sketches
+from breachboard.operators import (
+    analytics,
+    cleaning,
+    models,
+    organizations,
+    planning,
+    quality,
+    reports,
+    sketches,
+)
 from breachboard.operators import feed as feed_ops
 from breachboard.plans import extract as extract_plan
+from breachboard.plans import nightly
 from breachboard.plans import snapshot as snapshot_plan
 from breachboard.plans import suite as suite_plan
 from breachboard.plans.ingest import ingest_feed_batch
@@ -39,8 +52,9 @@ def raw_model(spark: SparkSession, root: str) -> Model:
 
 def cleaned_model(spark: SparkSession, root: str) -> Model:
     """The cleaned model every report is defined over: one row per incident,
-    status, severity, sector and city standardised; no filling or repair."""
-    return cleaning.clean_model(read_model(spark, root))
+    status, severity, sector and city standardised; no filling or repair.
+    Cleaned once in a session, then read from where it is stored."""
+    return snapshot_plan.read_snapshot(spark, snapshot_plan.stored_clean_model(spark, root))
 
 
 # Integrity and duplicates -------------------------------------------------
@@ -90,15 +104,18 @@ def preview_incidents(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
 
 
 def quarantine_invalid_incidents(spark: SparkSession, root: str) -> DataFrame:
-    return quality.quarantine_invalid_incidents(raw_model(spark, root))
+    clean = cleaned_model(spark, root)
+    return quality.quarantine_invalid_incidents(clean, clean.incidents)
 
 
 def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:
-    return quality.data_quality_summary(raw_model(spark, root))
+    return quality.data_quality_summary(raw_model(spark, root), cleaned_model(spark, root).incidents)
 
 
 def namesake_organizations(spark: SparkSession, root: str) -> DataFrame:
-    return quality.namesake_organizations(raw_model(spark, root))
+    return quality.namesake_organizations(
+        raw_model(spark, root), cleaned_model(spark, root).incidents
+    )
 
 
 # Cleaning steps ----------------------------------------------------------
@@ -233,7 +250,11 @@ def key_findings(spark: SparkSession, root: str) -> DataFrame:
 def incidents_between_dates(
     spark: SparkSession, root: str, start: str = "2023-01-01", end: str = "2023-12-31"
 ) -> DataFrame:
-    return analytics.incidents_between_dates(cleaned_model(spark, root), start, end)
+    stored = snapshot_plan.stored_clean_model(spark, root)
+    years = (int(start[:4]), int(end[:4]))
+    return analytics.incidents_between_dates(
+        snapshot_plan.read_snapshot(spark, stored, years), start, end
+    )
 
 
 def loss_share_within_sector(spark: SparkSession, root: str) -> DataFrame:
@@ -332,12 +353,14 @@ def incremental_year_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Store per-year totals of the deduplicated incidents, merge the feed,
     then recompute and overwrite only the years the merge touched."""
     base = new_location(spark, "year-totals")
-    target = quality.deduplicate(raw_model(spark, root).incidents)
+    before = f"{base}/incidents"
+    snapshot_plan.write_incidents_by_year(_deduplicated(spark, root), before)
+    target = snapshot_plan.read_incidents_by_year(spark, before)
     totals_path = f"{base}/totals"
     write_year_totals(year_totals(target), totals_path)
-    valid = _valid_feed(spark, root)
-    merged = merge_feed_snapshot(spark, target, valid, f"{base}/merged")
-    return refresh_year_totals(spark, merged.location, touched_years(target, valid), totals_path)
+    merged = merge_feed_snapshot(spark, target, _valid_feed(spark, root), f"{base}/merged")
+    years = touched_years(spark, merged.location)
+    return refresh_year_totals(spark, merged.location, years, totals_path)
 
 
 # Durable outputs ------------------------------------------------------------
@@ -381,15 +404,83 @@ def org_risk_segments(spark: SparkSession, root: str) -> DataFrame:
     return models.org_risk_segments(cleaned_model(spark, root))
 
 
+def _save_loss_model(spark: SparkSession, root: str, location: str) -> models.LossModel:
+    """Train the loss model and store it with its held-out error."""
+    trained = models.train_loss_model(cleaned_model(spark, root))
+    trained.model.write().save(f"{location}/model")
+    trained.metrics.write.parquet(f"{location}/metrics")
+    return trained
+
+
 def loss_estimate_model(spark: SparkSession, root: str) -> DataFrame:
     """Train the loss model, save it for scoring new incidents, store the
     held-out error beside the median baseline, and return the held-out
     predictions."""
-    base = new_location(spark, "loss-model")
-    trained = models.train_loss_model(cleaned_model(spark, root))
-    trained.model.write().save(f"{base}/model")
-    trained.metrics.write.parquet(f"{base}/metrics")
-    return trained.predictions
+    return _save_loss_model(spark, root, new_location(spark, "loss-model")).predictions
+
+
+def score_delivered_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Expected loss of every incident that the feed reports, by the saved loss
+    model; its error beside that of the median is stored with the scores."""
+    base = new_location(spark, "loss-scores")
+    _save_loss_model(spark, root, base)
+    delivered = feed_ops.incident_state(_valid_feed(spark, root))
+    clean = cleaned_model(spark, root)
+    incidents = cleaning.clean_incidents(delivered, deduplicated=True)
+    saved = PipelineModel.load(f"{base}/model")
+    models.score_incidents(saved, clean.with_(incidents=incidents)).write.parquet(f"{base}/scores")
+    scores = spark.read.parquet(f"{base}/scores")
+    median = spark.read.parquet(f"{base}/metrics").first()["training_median"]
+    known = scores.join(clean.incidents.select("incident_id"), "incident_id", "left_semi")
+    if median is not None:
+        models.scoring_error(known, median).write.parquet(f"{base}/scoring_error")
+    return scores
+
+
+# Planning and upkeep ---------------------------------------------------------
+
+
+def forecast_monthly_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Expected incidents by month of 2024 and 2025. The error for 2024 is
+    stored beside that of repeating the counts of 2023."""
+    base = new_location(spark, "forecast")
+    planning.forecast_monthly_incidents(cleaned_model(spark, root)).write.parquet(f"{base}/months")
+    months = spark.read.parquet(f"{base}/months")
+    planning.forecast_error(months).write.parquet(f"{base}/error")
+    return months.drop("year_before")
+
+
+def team_deployment_plan(spark: SparkSession, root: str, new_teams: int = 20) -> DataFrame:
+    return planning.team_deployment_plan(cleaned_model(spark, root), new_teams)
+
+
+def unify_organizations(spark: SparkSession, root: str) -> DataFrame:
+    """Organisations with the smallest id of the same name and their own number
+    of incidents. Stores the deduplicated incidents under the unified ids."""
+    base = new_location(spark, "unified")
+    raw = raw_model(spark, root)
+    organizations.unify_organizations(raw.organizations).write.parquet(f"{base}/organizations")
+    unified = spark.read.parquet(f"{base}/organizations")
+    incidents = quality.deduplicate(raw.incidents)
+    snapshot_plan.write_incidents_by_year(
+        organizations.with_unified_ids(incidents, unified), f"{base}/incidents"
+    )
+    counts = cleaned_model(spark, root).incidents.groupBy("org_id").agg(
+        F.count(F.lit(1)).alias("incidents")
+    )
+    return unified.join(counts, "org_id", "left").withColumn(
+        "incidents", F.coalesce("incidents", F.lit(0)).cast("long")
+    )
+
+
+def nightly_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return nightly.nightly_refresh(
+        spark,
+        _deduplicated(spark, root),
+        cleaned_model(spark, root),
+        read_feed(spark, root),
+        new_location(spark, "nightly"),
+    )
 
 
 def sector_attack_trend(spark: SparkSession, root: str) -> DataFrame:

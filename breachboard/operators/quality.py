@@ -288,28 +288,28 @@ def quarantine_invalid_incidents(
     return flags.select("incident_id", F.explode(reasons).alias("reason"))
 
 
-def data_quality_summary(model: Model) -> DataFrame:
+def data_quality_summary(model: Model, deduplicated: DataFrame | None = None) -> DataFrame:
     """Counts per validity rule plus duplicate statistics, one row each.
 
     ``duplicate_copies`` is raw rows minus distinct ids; ``changed_duplicates``
-    counts ids whose copies are not all identical. Both come from one grouped
-    pass: with copies ordered by every column, the copies of an id are
-    identical exactly when the smallest and largest full rows are equal.
+    counts ids whose copies are not all identical. Equal rows are counted
+    first, so of a much repeated row only counts are shuffled.
     """
     spark = model.incidents.sparkSession
-    per_id = model.incidents.groupBy("incident_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(F.struct(*INCIDENT_PAYLOAD)).alias("lo"),
-        F.max(F.struct(*INCIDENT_PAYLOAD)).alias("hi"),
+    per_id = (
+        model.incidents.groupBy("incident_id", *INCIDENT_PAYLOAD)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("incident_id")
+        .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("versions"))
     )
     dup_stats = per_id.agg(
         F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("duplicate_copies"),
-        F.count_if(~F.col("lo").eqNullSafe(F.col("hi"))).cast("long").alias("changed_duplicates"),
+        F.count_if(F.col("versions") > 1).cast("long").alias("changed_duplicates"),
     ).select(
         F.expr("stack(2, 'duplicate_copies', duplicate_copies, 'changed_duplicates', changed_duplicates) as (reason, incidents)")
     )
     flagged = (
-        quarantine_invalid_incidents(model)
+        quarantine_invalid_incidents(model, deduplicated)
         .groupBy("reason")
         .agg(F.count(F.lit(1)).alias("incidents"))
     )
@@ -339,10 +339,3 @@ def namesake_organizations(model: Model, deduplicated: DataFrame | None = None)
     return names.join(counts, "org_name").select(
         "org_name", F.col("org_count").cast("long"), "incident_count"
     )
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-INCIDENT_SELECT = INCIDENT_COLUMNS

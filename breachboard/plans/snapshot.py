@@ -13,11 +13,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from breachboard.model import INCIDENT_COLUMNS, Model
+from breachboard.model import INCIDENT_COLUMNS, INCIDENTS_SCHEMA, SCHEMAS, Model
 from breachboard.operators import cleaning, quality
+from breachboard.sources.tables import read_model, table_path
+from breachboard.sources.workspace import new_location
 
-TABLES = ("incidents", "organizations", "attack_types", "response_teams")
+DIMENSIONS = ("organizations", "attack_types", "response_teams")
+STORED_INCIDENTS = T.StructType([*INCIDENTS_SCHEMA.fields, T.StructField("year", T.IntegerType())])
+#: Session settings with this prefix say where the cleaned tables are stored.
+STORED_SETTING = "spark.breachboard.cleaned."
 
 
 @dataclass(frozen=True)
@@ -33,19 +39,57 @@ class Snapshot:
 
 def write_incidents_by_year(incidents: DataFrame, path: str) -> None:
     """Write incidents partitioned by incident year (NULL dates get their own
-    partition). Each task writes one file per year it holds."""
+    partition), with any further columns they have. Rows are rebalanced by
+    year first, so a year gets few files and a big year several tasks."""
     (
         incidents.withColumn("year", F.year("incident_date"))
+        .hint("rebalance", F.col("year"))
         .write.mode("errorifexists")
         .partitionBy("year")
         .parquet(path)
     )
 
 
-def read_incidents_by_year(spark: SparkSession, path: str) -> DataFrame:
-    """Read a year-partitioned incident table back, dropping the partition
-    column so that it has exactly the incident columns."""
-    return spark.read.parquet(path).select(*INCIDENT_COLUMNS)
+def read_incidents_by_year(
+    spark: SparkSession, path: str, years: tuple[int, int] | None = None
+) -> DataFrame:
+    """Read a year-partitioned incident table back with exactly the incident
+    columns. With ``years``, a first and a last one, only their folders are read."""
+    stored = spark.read.schema(STORED_INCIDENTS).parquet(path)
+    if years:
+        stored = stored.where(F.col("year").between(*years))
+    return stored.select(*INCIDENT_COLUMNS)
+
+
+def write_clean_model(cleaned: Model, base: str) -> None:
+    """Store the four tables of a cleaned model, incidents by year."""
+    write_incidents_by_year(cleaned.incidents, f"{base}/incidents")
+    for name in DIMENSIONS:
+        getattr(cleaned, name).write.mode("errorifexists").parquet(f"{base}/{name}")
+
+
+def stored_clean_model(spark: SparkSession, root: str) -> str:
+    """Where the cleaned tables of ``root`` are stored, cleaning them if needed.
+
+    The first report of a session cleans the raw tables; later ones find the
+    result through a session setting named after the raw files' names, sizes
+    and times. Changed files therefore lead to a new cleaning pass.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .load([table_path(root, name) for name in ("incidents", *DIMENSIONS)])
+    )
+    state = files.agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    ).first()
+    setting = f"{STORED_SETTING}{state[0]}.{state[1]}"
+    location = spark.conf.get(setting, None)
+    if location is None:
+        location = new_location(spark, "cleaned")
+        write_clean_model(cleaning.clean_model(read_model(spark, root)), location)
+        spark.conf.set(setting, location)
+    return location
 
 
 def build_clean_snapshot(spark: SparkSession, raw: Model, location: str) -> Snapshot:
@@ -70,11 +114,7 @@ def build_clean_snapshot(spark: SparkSession, raw: Model, location: str) -> Snap
     )
     surplus.unionByName(dims).write.mode("errorifexists").parquet(f"{base}/duplicate_audit")
 
-    cleaned = cleaning.clean_model(raw)
-    write_incidents_by_year(cleaned.incidents, f"{base}/incidents")
-    cleaned.organizations.write.mode("errorifexists").parquet(f"{base}/organizations")
-    raw.attack_types.write.mode("errorifexists").parquet(f"{base}/attack_types")
-    raw.response_teams.write.mode("errorifexists").parquet(f"{base}/response_teams")
+    write_clean_model(cleaning.clean_model(raw), base)
 
     snap = read_snapshot(spark, base)
     quality.quarantine_invalid_incidents(snap, deduplicated=snap.incidents).write.mode(
@@ -89,12 +129,12 @@ def build_clean_snapshot(spark: SparkSession, raw: Model, location: str) -> Snap
     )
 
 
-def read_snapshot(spark: SparkSession, location: str) -> Model:
-    """The cleaned model stored by ``build_clean_snapshot``."""
+def read_snapshot(
+    spark: SparkSession, location: str, years: tuple[int, int] | None = None
+) -> Model:
+    """A cleaned model stored by ``write_clean_model``, of all years or some."""
     base = location.rstrip("/")
     return Model(
-        incidents=read_incidents_by_year(spark, f"{base}/incidents"),
-        organizations=spark.read.parquet(f"{base}/organizations"),
-        attack_types=spark.read.parquet(f"{base}/attack_types"),
-        response_teams=spark.read.parquet(f"{base}/response_teams"),
+        incidents=read_incidents_by_year(spark, f"{base}/incidents", years),
+        **{name: spark.read.schema(SCHEMAS[name]).parquet(f"{base}/{name}") for name in DIMENSIONS},
     )

@@ -95,7 +95,7 @@ def test_merge_is_idempotent_and_latest_wins(spark, data_dir):
     late = valid.where(F.unix_micros("received_at") > cut)
     sliced = feed_ops.merge_into(feed_ops.merge_into(target, early), late)
     assert not diff_rows(once.collect(), sliced.collect())
-    counts = feed_ops.merge_counts(target, valid).first()
+    counts = feed_ops.merge_counts(feed_ops.merge_changes(target, valid)).first()
     assert counts.inserted + counts.unchanged + counts.replaced == once.count()
 
 

@@ -27,16 +27,12 @@ def test_no_python_or_cartesian(spark, data_dir, name):
 
 
 def test_reports_pre_aggregate_before_joining(spark, data_dir):
-    df = jobs.unrecovered_exposure(spark, str(data_dir / "sf0.001"))
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Relation") >= 2
-    assert "partial_sum" in plan_of(df) or "HashAggregate" in plan_of(df)
+    plan = plan_of(jobs.unrecovered_exposure(spark, str(data_dir / "sf0.001")))
+    join = plan.index("Join")
+    assert "partial_sum(financial_loss_ngn" in plan[join:]  # below the join, so before it
 
 
 def test_scan_prunes_columns(spark, data_dir):
-    df = jobs.kpi_rates(spark, str(data_dir / "sf0.001"))
-    plan = plan_of(df)
-    assert "resolution_time_hours" in plan  # the dedup tie-break reads every column
-    df2 = jobs.check_foreign_keys(spark, str(data_dir / "sf0.001"))
-    scans = [line for line in plan_of(df2).splitlines() if "FileScan" in line and "incidents" in line]
+    plan = plan_of(jobs.check_foreign_keys(spark, str(data_dir / "sf0.001")))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "incidents" in line]
     assert scans and all("financial_loss_ngn" not in s for s in scans)
