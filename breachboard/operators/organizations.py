@@ -7,15 +7,21 @@ import unicodedata
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 
-@F.arrow_udf(StringType())
-def _composed(names: pa.Array) -> pa.Array:
-    """Names with letters and their accents composed (NFC)."""
-    return pa.array(
-        [name and unicodedata.normalize("NFC", name) for name in names.to_pylist()], pa.string()
-    )
+def _composed(names: Column) -> Column:
+    """Names with letters and their accents composed (NFC).
+
+    The function is defined inside, so that executors need not have this package.
+    """
+
+    @F.arrow_udf("string")
+    def compose(batch: pa.Array) -> pa.Array:
+        return pa.array(
+            [name and unicodedata.normalize("NFC", name) for name in batch.to_pylist()], pa.string()
+        )
+
+    return compose(names)
 
 
 def name_key(name: Column) -> Column:
