@@ -51,14 +51,3 @@ def first_matching_rule(
         cond = probe.like(pattern)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return value if expr is None else expr.otherwise(value)
-
-
-def like_lower(c: ColumnOrName, pattern: str) -> Column:
-    """``LOWER(c) LIKE pattern``; NULL for a NULL value."""
-    return F.lower(_col(c)).like(pattern)
-
-
-def sql_len(c: ColumnOrName) -> Column:
-    """Character length ignoring trailing spaces, as fixed-width SQL dialects
-    report it."""
-    return F.length(F.rtrim(_col(c)))

@@ -350,7 +350,7 @@ def exact_quantile_by_group(
     does not scale. Instead a mergeable sketch (``percentile_approx``)
     brackets the answer between the ``q - margin`` and ``q + margin``
     quantiles; exact counts confirm the bracket holds the target rank, and only
-    the rows inside it are ranked. A group whose bracket misses (which the
+    the distinct values inside it are ranked. A group whose bracket misses (which the
     sketch's error bound makes unlikely) falls back to ranking all its values,
     so the result is always exact.
 
@@ -394,9 +394,12 @@ def exact_quantile_by_group(
     cand = vals.join(pb, group).where(
         ~F.col("ok") | ((F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi")))
     )
-    w = Window.partitionBy(group).orderBy(value)
-    ranked = cand.withColumn("r", F.row_number().over(w) + F.col("offset"))
-    return ranked.where(F.col("r") == F.col("k")).select(group, F.col(value).alias("quantile"))
+    # Equal values are counted before the ranking, so ties cost one row.
+    counts = cand.groupBy(group, value, "k", "offset").agg(F.count(F.lit(1)).alias("copies"))
+    w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumn("upto", F.sum("copies").over(w) + F.col("offset"))
+    reached = (F.col("upto") >= F.col("k")) & (F.col("upto") - F.col("copies") < F.col("k"))
+    return ranked.where(reached).select(group, F.col(value).alias("quantile"))
 
 
 def loss_outliers_by_attack(m: Model, q: float = 0.99) -> DataFrame:

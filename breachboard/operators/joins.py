@@ -29,17 +29,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int = SMALL_DIMENSION_MAX_ROWS) -
     """Mark ``df`` for broadcast when its size is proven small, else return it
     unchanged so that Spark picks a shuffle join."""
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
-
-
-def anti_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Rows of ``left`` whose non-NULL ``key`` has no partner in ``right``."""
-    keys = right.select(key).where(F.col(key).isNotNull()).distinct()
-    return left.where(F.col(key).isNotNull()).join(keys, key, "left_anti")
-
-
-def star_join(fact: DataFrame, dims: list[tuple[DataFrame, str]]) -> DataFrame:
-    """Inner-join the fact table to several dimensions, fact first."""
-    out = fact
-    for dim, key in dims:
-        out = out.join(dim, key, "inner")
-    return out

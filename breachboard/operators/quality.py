@@ -13,11 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from breachboard.model import FOREIGN_KEYS, INCIDENT_COLUMNS, INCIDENT_PAYLOAD, KEYS, Model
+from breachboard.model import FOREIGN_KEYS, INCIDENT_PAYLOAD, KEYS, Model
 from breachboard.operators.joins import bounded_broadcast
 from breachboard.operators.numbering import expand_counts, number_within_groups
 
