@@ -18,6 +18,15 @@ ROUNDS = 8
 #: Dates are permuted within spans of 120 years, which have 90 * 487 days.
 SPAN_START, SPAN_DAYS = "1920-01-01", (90, 487)
 
+#: Phone numbers as written in North America, with a country code, and with a
+#: leading zero or in pairs as in France, Germany and Spain.
+PHONES = (
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w|-\d)",
+    r"\+\d{1,3}(?: ?\(\d{1,4}\))?(?:[ ./-]?\d){6,12}(?!\w|[./-]\d)",
+    r"(?:0[1-9][ .-]\d\d|[6-9]\d\d)(?:[ .-]\d\d){3}(?!\w|[./-]\d)",
+    r"(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}[ /-])(?:\d{5,9}|\d{3}[ -]\d{3,5}|\d{4}[ -]\d{3,5}(?![ -]\d{4}))"
+    r"(?!\w|[./-]\d)",
+)
 #: What is looked for. A word or number that goes on beyond a value is no match.
 WORD_PATTERNS = {
     "email": r"(?<![.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,8}",
@@ -29,7 +38,7 @@ NUMBER_PATTERNS = {
     "ip_address": r"(?<!\.)\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\w|\.\d)",
     "date": r"(?<![./-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?!\w|[./-]\d)",
     "national_id": r"(?<!-)\d{3}-\d\d-\d{4}(?!\w|-\d)",
-    "phone": r"(?<![.+-])(?:\+\d{1,3}[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}(?!\w|-\d)",
+    "phone": rf"(?<![.+-])(?:{'|'.join(PHONES)})",
     "card": r"(?<![.-])\d(?:[ -]?\d){12,18}(?!\w|-\d)",
 }
 PATTERNS = NUMBER_PATTERNS | WORD_PATTERNS
@@ -57,7 +66,8 @@ def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text")
     Replaced are e-mail addresses (what stands before the @), phone numbers,
     payment card numbers with a right check digit, IP addresses, dates that
     exist, national ids like 123-45-6789, cloud access keys and credentials
-    after a word such as ``password=``. Other numbers stay.
+    after a word such as ``password=``. Other numbers stay, also nine digits in
+    threes without a country code, which are mostly amounts.
 
     ``key`` decides the pseudonyms; keep it secret, and keep it to link
     documents of several runs. NULL and empty texts stay as they are, and so do
