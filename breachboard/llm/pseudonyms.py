@@ -39,10 +39,14 @@ NUMBER_PATTERNS = {
     "date": r"(?<![./-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?!\w|[./-]\d)",
     "national_id": r"(?<!-)\d{3}-\d\d-\d{4}(?!\w|-\d)",
     "phone": rf"(?<![.+-])(?:{'|'.join(PHONES)})",
-    "card": r"(?<![.-])\d(?:[ -]?\d){12,18}(?!\w|-\d)",
 }
-PATTERNS = NUMBER_PATTERNS | WORD_PATTERNS
-#: Any of them. What comes first rules out most places of a text at once.
+CARD = r"\d(?:[ -]?\d){12,18}"
+PATTERNS = NUMBER_PATTERNS | {"card": CARD} | WORD_PATTERNS
+#: From each number on, what a card could cover, and what follows that.
+CARD_ROOM = rf"(?<![\w.]|(?<!\d)-)(?=({CARD}(?:[ -]?\w)?))"
+#: Unbroken digits, or groups with equal signs between, as printed on cards.
+CARD_LAYOUT = r"^\d{4,}(?:([ -])\d+(?:\1\d+)*)?$"
+#: Any of them but cards. What comes first rules out most places of a text at once.
 ANYWHERE = (
     rf"(?<!\w)(?:(?=[\d(+])(?:{'|'.join(NUMBER_PATTERNS.values())})"
     rf"|(?=[\w.%+-])(?:{'|'.join(WORD_PATTERNS.values())}))"
@@ -75,29 +79,64 @@ def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text")
     for dates is one in 43,830.
     """
     text = F.col(text_column)
-    values = F.regexp_extract_all(text, F.lit(ANYWHERE), F.lit(0))
-    replaced = _let(
-        values,
-        lambda found: F.when(F.size(found) == 0, text).otherwise(
-            F.array_join(
-                F.zip_with(
-                    F.split(text, ANYWHERE, -1),
-                    F.transform(found, lambda value: pseudonym(value, key)),
-                    lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))),
-                ),
-                "",
-            )
-        ),
-    )
-    return docs.withColumn(text_column, replaced)
+
+    def replace(pattern: Column) -> Column:
+        return _let(
+            F.regexp_extract_all(text, pattern, F.lit(0)),
+            lambda found: F.when(F.size(found) == 0, text).otherwise(
+                F.array_join(
+                    F.zip_with(
+                        F.split(text, pattern, -1),
+                        F.transform(found, lambda value: pseudonym(value, key)),
+                        lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))),
+                    ),
+                    "",
+                )
+            ),
+        )
+
+    return docs.withColumn(text_column, _let(_values_pattern(text), replace))
 
 
 def personal_data_kinds(text: Column) -> Column:
     """The kinds of values in a text that the patterns match, with repeats."""
-    values = F.regexp_extract_all(text, F.lit(ANYWHERE), F.lit(0))
+    values = _let(_values_pattern(text), lambda p: F.regexp_extract_all(text, p, F.lit(0)))
     return F.transform(values, _kind)
 
 
+def _values_pattern(text: Column) -> Column:
+    """A pattern for all values in a text, with its valid card numbers as they are."""
+    return _let(
+        _cards(text),
+        lambda cards: F.when(
+            F.size(cards) > 0,
+            F.concat(F.lit(rf"{ANYWHERE}|(?<![\w.])(?:"), F.array_join(cards, "|"), F.lit(r")(?!\w)")),
+        ).otherwise(F.lit(ANYWHERE)),
+    )
+
+
+def _cards(text: Column) -> Column:
+    """The card numbers with a right check digit in a text, longest first.
+
+    Other numbers may stand beside a card, so all ends of numbers are tried. What isn't
+    written like a card only counts if no further number follows.
+    """
+
+    def valid(room: Column) -> Column:
+        ends = (F.regexp_extract(room, rf"^(\d(?:[ -]?\d){{{n}}})(?!\w)", 1) for n in range(18, 11, -1))
+        return F.filter(
+            F.array(*ends),
+            lambda card: (card != "")
+            & (F.rlike(card, F.lit(CARD_LAYOUT)) | (card == room))
+            & (check_sum(card) % 10 == 0),
+        )
+
+    rooms = F.regexp_extract_all(text, F.lit(CARD_ROOM), F.lit(1))
+    found = F.array_distinct(F.flatten(F.transform(rooms, valid)))
+    longest_first = F.array_sort(found, lambda a, b: F.length(b) - F.length(a))
+    return F.when(F.rlike(text, F.lit(CARD)), longest_first).otherwise(F.array().cast("array<string>"))
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value, or the value if it isn't valid."""
     return _let(
