@@ -27,12 +27,19 @@ PHONES = (
     r"(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}[ /-])(?:\d{5,9}|\d{3}[ -]\d{3,5}|\d{4}[ -]\d{3,5}(?![ -]\d{4}))"
     r"(?!\w|[./-]\d)",
 )
+#: Values of credentials: up to the closing quote, or else to white space.
+SECRETS = (
+    r"\"[^\"\r\n\x{85}\x{2028}\x{2029}]{8,}+\"",
+    r"'[^'\r\n\x{85}\x{2028}\x{2029}]{8,}+'",
+    r"[\"'][^\s\x{85}\p{Z}\"']{8,}+",
+    r"(?![\"'])[^\s\x{85}\p{Z}]{8,}+",
+)
 #: What is looked for. A word or number that goes on beyond a value is no match.
 WORD_PATTERNS = {
     "email": r"(?<![.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,8}",
     "access_key": r"AKIA[0-9A-Z]{16}(?!\w)",
     "credential": r"\w++(?= ?[=:])(?<=(?i:password|passwd|secret|token|key)\w{0,16})"
-    r" ?[=:] ?[\"']?[\w+/-]{8,128}+",
+    rf" ?[=:] ?(?:{'|'.join(SECRETS)})",
 }
 NUMBER_PATTERNS = {
     "ip_address": r"(?<!\.)\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\w|\.\d)",
@@ -61,7 +68,7 @@ PARTS = {
     "card": r"^(\d)(.*)(\d)$",
 }
 DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy", "dd.MM.yyyy")
-_SIGNS = "[^0-9A-Za-z]"
+_LETTERS = "[0-9A-Za-z]"
 
 
 def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:
@@ -166,21 +173,24 @@ def permute(symbols: Column, sizes: Column, key: str) -> Column:
     amount that depends on the key and on all the others.
     """
 
-    def one_round(state: Column, turn: Column) -> Column:
-        rest = F.filter(state, lambda _, k: k % 2 != turn % 2)
-        secret = F.sha2(F.concat_ws(",", F.lit(key), turn, rest.cast("array<string>")), 256)
-        return _let(
-            secret,
-            lambda digest: F.transform(
-                state,
-                lambda n, k: F.when(
-                    k % 2 == turn % 2,
-                    F.pmod(n + F.pmod(F.xxhash64(digest, k), F.get(sizes, k)), F.get(sizes, k)),
-                ).otherwise(n),
-            ),
-        )
+    def all_rounds(sizes: Column) -> Column:
+        def one_round(state: Column, turn: Column) -> Column:
+            rest = F.filter(state, lambda _, k: k % 2 != turn % 2)
+            secret = F.sha2(F.concat_ws(",", F.lit(key), turn, rest.cast("array<string>")), 256)
+            return _let(
+                secret,
+                lambda digest: F.transform(
+                    state,
+                    lambda n, k: F.when(
+                        k % 2 == turn % 2,
+                        F.pmod(n + F.pmod(F.xxhash64(digest, k), F.get(sizes, k)), F.get(sizes, k)),
+                    ).otherwise(n),
+                ),
+            )
+
+        return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), symbols, one_round)
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), symbols, one_round)
+    return _let(sizes, all_rounds)
 
 
 def _new_address(value: Column, key: str) -> Column:
@@ -234,33 +244,28 @@ def _new_signs(value: Column, kind: Column, key: str) -> Column:
 
 def _permuted_text(body: Column, key: str) -> Column:
     """``body`` with permuted letters and digits; other signs keep their places."""
-    signs = F.regexp_replace(body, _SIGNS, "")
-    letters = F.when(F.rlike(signs, F.lit("^[0-9a-f]+$")), 6).otherwise(26)
-    codes = F.transform(
-        F.sequence(F.lit(1), F.length(signs)), lambda k: F.ascii(signs.substr(k, F.lit(1)))
-    )
 
     def first(code: Column) -> Column:
         return F.when(code < 58, 48).when(code < 91, 65).otherwise(97)
 
-    def write(codes: Column) -> Column:
-        sizes = F.transform(codes, lambda c: F.when(c < 58, 10).otherwise(letters).cast("bigint"))
+    def write(found: Column) -> Column:
+        codes = found["codes"]
+        sizes = F.transform(codes, lambda c: F.when(c < 58, 10).otherwise(found["letters"]).cast("bigint"))
         numbers = F.transform(codes, lambda c: (c - first(c)).cast("bigint"))
         new = F.zip_with(permute(numbers, sizes, key), codes, lambda n, c: F.char(n + first(c)))
-        return _let(F.array_join(new, ""), lambda text: _put_back(text, body))
-
-    return F.when(F.length(signs) == 0, body).otherwise(_let(codes, write))
-
-
-def _put_back(signs: Column, body: Column) -> Column:
-    """The letters and digits of ``signs`` in the places of those of ``body``."""
+        gaps = F.split(body, _LETTERS, -1)
+        return F.array_join(
+            F.zip_with(gaps, new, lambda gap, sign: F.concat(gap, F.coalesce(sign, F.lit("")))), ""
+        )
 
-    def at(k: Column) -> Column:
-        own = body.substr(k, F.lit(1))
-        before = F.length(F.regexp_replace(body.substr(F.lit(1), k), _SIGNS, ""))
-        return F.when(F.rlike(own, F.lit(_SIGNS)), own).otherwise(signs.substr(before, F.lit(1)))
+    def read(signs: Column) -> Column:
+        return F.struct(
+            F.transform(F.split(signs, ""), F.ascii).alias("codes"),
+            F.when(F.rlike(signs, F.lit("^[0-9a-f]+$")), 6).otherwise(26).alias("letters"),
+        )
 
-    return F.array_join(F.transform(F.sequence(F.lit(1), F.length(body)), at), "")
+    found = _let(F.regexp_replace(body, "[^0-9A-Za-z]", ""), read)
+    return F.when(F.rlike(body, F.lit(_LETTERS)), _let(found, write)).otherwise(body)
 
 
 def check_sum(number: Column) -> Column:
