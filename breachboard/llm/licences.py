@@ -1,7 +1,7 @@
 """Finding the licence of every file in a tree of texts.
 
 Licence statements are compared with templates by the cosine of their TF-IDF
-vectors. A file without a statement of its own takes the licence of the nearest
+vectors; SPDX-License-Identifier lines are read as they are. A file without a statement of its own takes the licence of the nearest
 directory above it that holds a licence file. Only SQL functions and joins are
 used, and only paths are shuffled, never texts.
 """
@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 LEAST_SIMILARITY = 0.55
 LICENCE_FILES = r"(?i)^(?:licen[cs]e|copying|notice)(?:[._-].*)?$"
+#: The expression in a line such as "SPDX-License-Identifier: MIT OR Apache-2.0".
+_NAME = r"\(*\w(?:[\w.:-]*\w)?\+?\)*"
+IDENTIFIER_LINE = rf"(?i)SPDX-License-Identifier:[ \t]*({_NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_NAME})*)"
 CUES = r"(?i)licen[cs]e|permission|redistribut|public domain"
 
 #: What files and licence texts usually say, by SPDX identifier.
@@ -108,7 +111,10 @@ def find_licences(
     the path itself or the directory whose licence file decides. They replace
     columns of the same names.
 
-    Lines and paragraphs with words such as "license" are compared, the most
+    An SPDX-License-Identifier line decides, with similarity 1, for licences
+    without a template too. Its expression is taken without "-only" and
+    "-or-later"; those of several lines are joined by AND. Elsewhere, lines
+    and paragraphs with words such as "license" are compared, the most
     similar one counts, and equal ones go to the first licence by name. Files
     without text or path, or with no similar statement, inherit; if no
     directory above has a licence file, the three columns are NULL. Repeated
@@ -153,11 +159,32 @@ def find_licences(
 
 
 def _best_statement(text: Column) -> Column:
-    """The most similar template of any statement in a text, or NULL."""
+    """The licence a text names, else the most similar template of any statement, or NULL."""
     pieces = F.array_distinct(F.concat(F.split(text, r"\n"), F.split(text, r"\n\s*\n")))
     statements = F.filter(pieces, lambda piece: F.rlike(piece, F.lit(CUES)))
     best = F.array_max(F.transform(statements, _most_similar))
-    return F.when(F.rlike(text, F.lit(CUES)), best)
+    return F.when(F.rlike(text, F.lit(CUES)), F.coalesce(_named_licence(text), best))
+
+
+def _named_licence(text: Column) -> Column:
+    """What the SPDX-License-Identifier lines of a text say, or NULL."""
+    known = F.create_map(*(F.lit(x) for name in sorted({n for n, _ in TEMPLATES}) for x in (name.lower(), name)))
+
+    def usual(expression: Column) -> Column:
+        short = F.regexp_replace(expression, r"(?i)(?:-only|-or-later|\+)(?=[\s)]|$)", "")
+        return F.coalesce(F.element_at(known, F.lower(short)), short)
+
+    def joined(names: Column) -> Column:
+        several = F.transform(
+            names, lambda n: F.when(F.rlike(n, F.lit(r"(?i)\sOR\s")), F.concat(F.lit("("), n, F.lit(")"))).otherwise(n)
+        )
+        name = F.when(F.size(names) > 1, F.array_join(several, " AND ")).otherwise(F.get(names, 0))
+        return F.when(
+            F.size(names) > 0, F.struct(F.lit(1.0).alias("similarity"), name.alias("licence"))
+        )
+
+    lines = F.regexp_extract_all(text, F.lit(IDENTIFIER_LINE), F.lit(1))
+    return _let(F.array_distinct(F.transform(lines, usual)), joined)
 
 
 def _most_similar(statement: Column) -> Column:

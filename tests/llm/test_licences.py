@@ -27,6 +27,22 @@ def test_own_and_inherited(spark):
     assert {r.path: (r.licence, r.licence_from) for r in got if r.path} == {p: v[1:] for p, v in rows.items() if p}
 
 
+def test_identifier_lines(spark):
+    lines = {
+        "// SPDX-License-Identifier: MIT": "MIT",
+        "/* SPDX-License-Identifier: apache-2.0 */": "Apache-2.0",
+        "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "<!-- SPDX-License-Identifier: BSD-2-Clause -->": "BSD-2-Clause",
+        "# SPDX-License-Identifier: (MIT OR Apache-2.0)\nx": "(MIT OR Apache-2.0)",
+        "# SPDX-License-Identifier: MIT\n# SPDX-License-Identifier: ISC": "MIT AND ISC",
+    }
+    rows = [("a/LICENSE", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007", "")]
+    files = spark.createDataFrame(rows + [(f"a/{k}.c", f"{line}\nint x;", "") for k, line in enumerate(lines)], SCHEMA)
+    got = {r.path: (r.licence, r.licence_from) for r in find_licences(files).collect()}
+    assert got.pop("a/LICENSE") == ("GPL-3.0", "a/LICENSE")
+    assert got == {f"a/{k}.c": (name, f"a/{k}.c") for k, name in enumerate(lines.values())}
+
+
 def test_every_template_is_recognised(spark):
     files = spark.createDataFrame([(str(k), f"code\n# {t}\ncode", "") for k, (_, t) in enumerate(TEMPLATES)], SCHEMA)
     got = {int(r.path): r.licence for r in find_licences(files).collect()}
