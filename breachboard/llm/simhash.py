@@ -82,16 +82,8 @@ def near_duplicate_groups(
     Repeated rows stay and share a group; a document without id is grouped but
     never names a group, so ``component_id`` is NULL where a group has no ids.
     """
-    shared_root(docs.sparkSession)
-    marked = docs.select(
-        F.col(id_column).alias("doc_id"),
-        fingerprint_of(shingle_words)(F.col(text_column)).alias("bits"),
-    ).checkpoint()
-    prints = marked.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    found = connected_components(linked_fingerprints(prints.select("bits")))
-    prints = prints.join(found.withColumnRenamed("node", "bits"), "bits", "left").withColumn(
-        "component", F.coalesce("component", "bits")
-    )
+    marked = _fingerprints(docs, id_column, text_column, shingle_words)
+    prints = _components(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
     smallest = prints.groupBy("component").agg(F.min("first_id").alias("component_id"))
     groups = prints.join(smallest, "component").select("bits", "component_id")
     return marked.join(groups, "bits").select(
@@ -101,14 +93,52 @@ def near_duplicate_groups(
     )
 
 
-def keep_one_per_group(docs: DataFrame, groups: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The documents of ``docs`` that name their near-duplicate group.
+def keep_one_per_group(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+) -> DataFrame:
+    """One row of ``docs`` for each near-duplicate group.
 
-    ``groups`` comes from :func:`near_duplicate_groups`. Documents without id
-    stay when their whole group has none.
+    It is the one with the smallest id; a row without id stays only when its
+    whole group has none. Among rows with equal ids a hash of the text decides,
+    and of rows that have the text in common too, any one stays.
     """
-    kept = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept.distinct(), F.col(id_column).eqNullSafe(F.col("kept_id")), "left_semi")
+    digest = F.xxhash64(text_column)
+    marked = _fingerprints(docs.withColumn("_digest", digest), id_column, text_column, shingle_words, "_digest")
+    rows = marked.groupBy("bits", "doc_id", "_digest").agg(F.count(F.lit(1)).alias("times"))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_digest", "times")
+    prints = _components(rows.groupBy("bits").agg(F.min(order).alias("first")))
+    kept = prints.groupBy("component").agg(F.min("first").alias("first")).select(
+        F.col("first.doc_id").alias("_kept_id"), F.col("first._digest").alias("_kept"), "first.times"
+    ).checkpoint()
+    same = F.col(id_column).eqNullSafe(F.col("_kept_id")) & (digest == F.col("_kept"))
+    single = docs.join(kept.where("times = 1"), same, "left_semi")
+    if kept.where("times > 1").isEmpty():
+        return single
+    repeated = docs.join(kept.where("times > 1"), same, "left_semi")
+    return single.unionByName(repeated.dropDuplicates([id_column, text_column]))
+
+
+def _fingerprints(
+    docs: DataFrame, id_column: str, text_column: str, shingle_words: int, *others: str
+) -> DataFrame:
+    """Stored ids and fingerprints of all documents."""
+    shared_root(docs.sparkSession)
+    return docs.select(
+        F.col(id_column).alias("doc_id"),
+        fingerprint_of(shingle_words)(F.col(text_column)).alias("bits"),
+        *others,
+    ).checkpoint()
+
+
+def _components(prints: DataFrame) -> DataFrame:
+    """``prints``, one row for each fingerprint, with the component it belongs to."""
+    found = connected_components(linked_fingerprints(prints.select("bits")))
+    return prints.join(found.withColumnRenamed("node", "bits"), "bits", "left").withColumn(
+        "component", F.coalesce("component", "bits")
+    )
 
 
 def linked_fingerprints(prints: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from breachboard.llm.decontamination import find_benchmark_passages
 from breachboard.llm.jobs import KEY, KEY_SETTING, held_out
 from breachboard.llm.packing import pack_documents
 from breachboard.llm.pseudonyms import replace_personal_data
-from breachboard.llm.simhash import keep_one_per_group, near_duplicate_groups
+from breachboard.llm.simhash import keep_one_per_group
 from breachboard.llm.toxicity import learn_toxicity, score_toxicity
 from breachboard.sources.tables import scan_table
 from breachboard.sources.workspace import new_location
@@ -28,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of every group of near duplicates."""
-    return keep_one_per_group(docs, near_duplicate_groups(docs))
+    return keep_one_per_group(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

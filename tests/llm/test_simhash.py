@@ -46,10 +46,19 @@ def test_groups_equal_comparison_of_all_pairs(spark):
     prints = {k: plain_fingerprint(t) for k, t in texts.items()}
     assert {k: r.fingerprint for k, r in got.items()} == {k: f"{p:016x}" for k, p in prints.items()}
     assert {k: r.component_id for k, r in got.items()} == smallest_reachable(prints)
-    kept = sim.keep_one_per_group(docs, sim.near_duplicate_groups(docs)).collect()
+    kept = sim.keep_one_per_group(docs).collect()
     assert sorted(r.doc_id for r in kept) == sorted(set(smallest_reachable(prints).values()))
 
 
+def test_one_row_stays_of_each_group(spark):
+    """Repeated rows, one id for two texts, and groups with some or no ids."""
+    a, b, c, d = ("red green blue", "one two three four", "salt and pepper", "up down left right")
+    rows = [(1, a), (1, a), (None, a), (2, b), (2, c), (None, d), (None, d), (None, "north south east"), (3, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in sim.keep_one_per_group(docs).collect()]
+    assert sorted(got, key=str) == sorted({(1, a), (2, b), (2, c), (None, d), (None, "north south east")}, key=str)
+
+
 def test_crowded_cells_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(sim, "CROWDED_CELL", 3)
     rng = random.Random(4)
