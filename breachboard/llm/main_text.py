@@ -1,6 +1,6 @@
 """Extracting the main text of web pages.
 
-Where a page marks its article, the marks decide. Elsewhere, what a host repeats
+Where a marked article holds most of a page's text, the mark decides. Elsewhere, what a host repeats
 on several pages is boilerplate: the word sequences of all pages of a host are
 searched for long repeated runs, as with a suffix array, and only the runs that
 are a page's own are kept.
@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from breachboard.llm.url_rules import url_host
+from breachboard.sources.workspace import shared_root
 
 RUN_WORDS = 10
 REPEATING_PAGES = 3
 
-MARKS = r"(?i)<(?:article|main)\b|role\s*=\s*[\"']?main\b|articleBody"
+ARTICLES = r"(?i)<article\b|articleBody"
+IN_MAIN, IN_ARTICLE = 1, 2
 NEVER_TEXT = set(
     "aside button canvas dialog embed footer form head iframe math menu nav noscript object "
     "script select style svg template textarea title".split()
@@ -51,7 +53,7 @@ SELF_ENDING |= dict.fromkeys(("td", "th"), {"td", "th"})
 class PageBlocks(HTMLParser):
     """The text blocks of a page, each with how it is marked.
 
-    Marks are 2 inside an article, 1 inside the main part, else 0. Text around
+    Marks add up IN_ARTICLE inside an article and IN_MAIN inside the main part. Text around
     articles (menus, notices, comments and so on) is left out.
     """
 
@@ -85,9 +87,9 @@ class PageBlocks(HTMLParser):
         found = {k: (v or "").lower() for k, v in attrs}
         mark, kept = self._state()
         if tag == "article" or "articlebody" in found.get("itemprop", ""):
-            mark = 2
+            mark |= IN_ARTICLE
         elif tag == "main" or found.get("role") == "main":
-            mark = max(mark, 1)
+            mark |= IN_MAIN
         self._open.append((tag, mark, kept and not self._around(tag, found, mark)))
 
     def _around(self, tag: str, attrs: dict[str, str], mark: int) -> bool:
@@ -100,7 +102,7 @@ class PageBlocks(HTMLParser):
             or attrs.get("aria-hidden") == "true"
             or attrs.get("role") in NEVER_TEXT_ROLES
             or any(AROUND.fullmatch(n) for n in names)
-            or (mark < 2 and (tag == "header" or any(HEADER.fullmatch(n) for n in names)))
+            or (mark < IN_ARTICLE and (tag == "header" or any(HEADER.fullmatch(n) for n in names)))
         )
 
     def _end_elements(self, tags: set[str], barriers: set[str]) -> None:
@@ -124,15 +126,29 @@ class PageBlocks(HTMLParser):
 
 
 def text_blocks(html: str | None) -> list[str]:
-    """The blocks of a page with the strongest mark, in page order."""
+    """The blocks of a page's articles, its main part or all of it, in page order.
+
+    The first of these counts that holds more than half of the text.
+    """
+    return _judged_blocks(html)[1]
+
+
+def _judged_blocks(html: str | None) -> tuple[bool, list[str]]:
+    """Whether the articles hold most of a page's text, and its text blocks."""
     blocks = PageBlocks(html or "").blocks
-    strongest = max((mark for mark, _ in blocks), default=0)
-    return [text for mark, text in blocks if mark == strongest]
+    half = sum(len(text) for _, text in blocks) / 2
+    for wanted in (IN_ARTICLE, IN_MAIN):
+        chosen = [text for mark, text in blocks if mark & wanted]
+        if sum(map(len, chosen)) > half:
+            return wanted == IN_ARTICLE, chosen
+    return False, [text for _, text in blocks]
 
 
 @F.arrow_udf(T.StringType())
-def _marked_text(pages: pa.Array) -> pa.Array:
-    return pa.array(["\n".join(text_blocks(page.as_py())) for page in pages], pa.string())
+def _article_text(pages: pa.Array) -> pa.Array:
+    """The text of articles that hold most of their page's text, else NULL."""
+    judged = (_judged_blocks(page.as_py()) for page in pages)
+    return pa.array(["\n".join(blocks) if certain else None for certain, blocks in judged], pa.string())
 
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
@@ -181,18 +197,24 @@ def extract_main_text(
 
     Character references are decoded and white space within a block becomes
     one space. Left out are menus, headers, footers, sidebars, notices,
-    adverts, forms, comments, scripts and styles. A page that marks an article
-    or a main part yields all the rest of that part. On other pages of a host,
-    runs of at least ten words that occur on at least three different pages
-    are left out too. NULL, empty and textless pages have an empty text. Other
+    adverts, forms, comments, scripts and styles. A page whose articles hold
+    most of the rest yields all of their text. Other pages yield their main part if that
+    holds most of it, or else everything, without runs of at least ten words
+    that occur on at least three such pages of a host. NULL, empty and textless pages have an empty text. Other
     columns and repeated rows stay.
     """
     html = F.col(html_column)
-    marked = F.coalesce(html, F.lit("")).rlike(MARKS)
-    certain = pages.where(marked).withColumn(text_column, _marked_text(html))
+    marked = F.coalesce(html, F.lit("")).rlike(ARTICLES)
+    # Spark would copy a deterministic function into the filter and parse each page twice.
+    parse_once = _article_text.asNondeterministic()
+    certain = pages.where(marked).withColumn(text_column, parse_once(html)).where(
+        F.col(text_column).isNotNull()
+    )
 
     page = F.xxhash64(url_column, html_column)
-    others = pages.where(~marked)
+    shared_root(pages.sparkSession)
+    doubtful = pages.where(marked).where(_article_text(html).isNull()).checkpoint()
+    others = pages.where(~marked).unionByName(doubtful)
     runs = others.select(
         url_host(F.col(url_column)).alias("host"), page.alias("page"), F.posexplode(_runs(html))
     ).withColumnsRenamed({"pos": "at", "col": "run"})

@@ -19,11 +19,22 @@ def test_odd_pages(spark):
              "<!-- <article> --><p>y", "<nav><article>n</article></nav>", "<div hidden>h</div>v<script>z"]
     rows = [(k, None, h) for k, h in enumerate(pages)] * 2
     got = extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()
-    want = ["", "", "plain text", "a", "", "x", "y", "", "v"]
+    want = ["", "", "plain text", "a", "", "m\nx", "y", "", "v"]
     assert sorted((r.page_id, r.main_text) for r in got) == sorted(list(enumerate(want)) * 2)
     assert extract_main_text(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_body_beside_teasers_stays(spark):
+    notice = "this site is made by people who like long sentences very much indeed"
+    own = [" ".join(f"word{k}x{n}" for n in range(30)) for k in range(4)]
+    card = "<article>Read this next</article>"
+    forms = [f"<main><p>{{}}</p><p>{notice}</p></main>{card}", f"<div>{{}}</div>{card}<p>{notice}</p>"]
+    for form in forms:
+        rows = [(k, "http://a.org/x", form.format(text)) for k, text in enumerate(own)]
+        got = {r.page_id: r.main_text for r in extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+        assert got == dict(enumerate(own))
+
+
 def test_repeated_runs_of_a_host_go(spark):
     notice = "this site is made by people who like long sentences very much indeed"
     own = [" ".join(f"word{k}x{n}" for n in range(30)) for k in range(4)]
