@@ -10,10 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breachboard.llm.chat import render_conversations
+from breachboard.llm.collocations import mine_collocations
 from breachboard.llm.decontamination import find_benchmark_passages, item_digest
 from breachboard.llm.main_text import extract_main_text
+from breachboard.llm.mixing import mix_sources
 from breachboard.llm.packing import pack_documents
 from breachboard.llm.pseudonyms import replace_personal_data
+from breachboard.llm.resampling import draw_like_target
 from breachboard.llm.simhash import near_duplicate_groups
 from breachboard.llm.top_k import top_k_inner_products
 from breachboard.llm.toxicity import learn_toxicity, score_toxicity
@@ -111,3 +114,21 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
         F.col("main_text").alias("text"),
         F.length("main_text").cast("long").alias("n_chars"),
     )
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words stand together beyond chance."""
+    return mine_collocations(scan_table(spark, root, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """All documents, with ranks for the sample that resembles benchmark items."""
+    docs = scan_table(spark, root, "documents").select("doc_id", "text")
+    return draw_like_target(docs, scan_table(spark, root, "benchmark"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes."""
+    return mix_sources(scan_table(spark, root, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "source"
+    )
