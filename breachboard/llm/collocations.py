@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,10 +27,10 @@ PHRASES = 2000
 #: A phrase goes if a longer one has this share of its occurrences, in percent.
 ABSORBED = 100
 NO_LANGUAGE = "und"
-#: Bits of the map of frequent word pairs, 8 MB in all.
-PAIR_BITS = 26
+#: The map of frequent runs of words has 2**26 bits, which are 8 MB.
+MAP_BITS = 26
 TEXT_BYTES_AT_ONCE = 4_000_000
-PAIRS_AT_ONCE = 4_000_000
+RUNS_AT_ONCE = 4_000_000
 WINDOWS_AT_ONCE = 500_000
 RANKING_PARTS = 64
 
@@ -45,17 +46,31 @@ def text_words(texts: list[bytes]) -> list[bytes]:
     return _END.join([*texts, b""]).translate(_NORMAL).replace(_END, b" \xff ").split()
 
 
-def pair_hashes(words: list[bytes], language: str) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each entry is a word, and a hash of it and the next word.
+def run_hashes(words: list[bytes], language: str) -> list[np.ndarray]:
+    """Hashes of the one, two and three words from each place on.
 
-    The hash is zero where no word follows in the same piece.
+    They are zero where a piece of text holds no so many words.
     """
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    is_word = hashes != np.uint64(xxhash.xxh3_64_intdigest(_END))
-    pairs = (hashes * _MIX + np.append(hashes[1:], np.uint64(0))) ^ np.uint64(xxhash.xxh3_64_intdigest(language))
-    pairs *= _MIX
-    pairs ^= pairs >> np.uint64(32)
-    return is_word, np.where(is_word & np.append(is_word[1:], False), pairs, np.uint64(0))
+    marks = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    is_word = marks != np.uint64(xxhash.xxh3_64_intdigest(_END))
+    single = np.where(is_word, _mixed(marks ^ np.uint64(xxhash.xxh3_64_intdigest(language))), np.uint64(0))
+    runs = [single]
+    for k in (1, 2):
+        following = np.append(single[k:], np.zeros(min(k, len(words)), np.uint64))
+        complete = (runs[-1] != 0) & (following != 0)
+        runs.append(np.where(complete, _mixed(runs[-1] + following), np.uint64(0)))
+    return runs
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes = hashes * _MIX
+    return np.maximum(hashes ^ (hashes >> np.uint64(32)), np.uint64(1))
+
+
+def _is_frequent(runs: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Which runs are marked in a bit map; missing runs, with hash zero, never are."""
+    slot = (runs & np.uint64((1 << MAP_BITS) - 1)).astype(np.int64)
+    return (runs != 0) & (frequent[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def _texts_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
@@ -73,36 +88,46 @@ def _texts_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str,
             yield language, waiting
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of neighbouring words with how often some of the texts have them."""
+def _run_counter(frequent: Broadcast | None):
+    """Counts words and pairs, or else triples of frequent pairs, by their hashes."""
 
-    def counted() -> pa.RecordBatch:
-        pairs, times = np.unique(np.concatenate(waiting), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(times)], ["pair", "n"])
+    def runs_of(texts: list[bytes], language: str) -> np.ndarray:
+        single, double, triple = run_hashes(text_words(texts), language)
+        if frequent is None:
+            return np.concatenate([single[single != 0], double[double != 0]])
+        pairs = _is_frequent(double, frequent.value)
+        return triple[(triple != 0) & pairs & np.append(pairs[1:], False)[: len(pairs)]]
 
-    waiting, size = [], 0
-    for language, texts in _texts_by_language(batches):
-        _, pairs = pair_hashes(text_words(texts), language)
-        waiting.append(pairs[pairs != 0])
-        size += len(waiting[-1])
-        if size >= PAIRS_AT_ONCE:
-            yield counted()
-            waiting, size = [], 0
-    if size:
-        yield counted()
+    def counted(waiting: list[np.ndarray]) -> pa.RecordBatch:
+        runs, times = np.unique(np.concatenate(waiting), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(times)], ["run", "n"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for language, texts in _texts_by_language(batches):
+            waiting.append(runs_of(texts, language))
+            size += len(waiting[-1])
+            if size >= RUNS_AT_ONCE:
+                yield counted(waiting)
+                waiting, size = [], 0
+        if size:
+            yield counted(waiting)
 
-def _window_counter(frequent: np.ndarray):
-    """Counts windows of words, which end early where a pair isn't frequent."""
+    return count
+
+
+def _window_counter(frequent: Broadcast):
+    """Counts windows of words, which end early where a run isn't frequent."""
 
     def windows(texts: list[bytes], language: str) -> Iterator[tuple[str | bytes, ...]]:
         words = text_words(texts)
-        is_word, pairs = pair_hashes(words, language)
-        slot = _slot(pairs)
-        goes_on = (pairs != 0) & (frequent[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
-        length = is_word.astype(np.int64)
-        for _ in range(LONGEST - 1):
-            length = np.where(goes_on, 1 + np.append(length[1:], 0), is_word)
+        runs = run_hashes(words, language)
+        single, double, triple = (_is_frequent(run, frequent.value) for run in runs)
+        further = np.zeros(len(words), dtype=np.int64)
+        for _ in range(LONGEST - 2):
+            further = np.where(triple, 1 + np.append(further[1:], 0)[: len(words)], 0)
+        length = np.where(double, 2 + further, single)
+        yield from repeat((language,), int(np.count_nonzero((runs[0] != 0) & (length == 0))))
         yield from zip(repeat(language), compress(words, length == 1))
         for at in np.flatnonzero(length > 1).tolist():
             yield (language, *words[at : at + length[at]])
@@ -130,26 +155,22 @@ def _windows_batch(counts: Counter[tuple[str | bytes, ...]]) -> pa.RecordBatch:
     )
 
 
-def _slot(pairs: np.ndarray) -> np.ndarray:
-    return (pairs & np.uint64((1 << PAIR_BITS) - 1)).astype(np.int64)
-
-
-def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """A bit map of the hashes of word pairs that occur at least ``least`` times.
+def frequent_runs(texts: DataFrame, least: int, known: Broadcast | None = None) -> np.ndarray:
+    """A bit map of the hashes of runs that occur at least ``least`` times.
 
-    Its size is fixed. Hashes that share a bit only make windows longer than
-    needed.
+    These are words and pairs, or triples of the pairs in ``known``. The map has
+    a fixed size. Runs that share a bit only make windows longer than needed.
     """
-    slot = F.col("pair").bitwiseAND(F.lit((1 << PAIR_BITS) - 1)) + 1
+    slot = F.col("run").bitwiseAND(F.lit((1 << MAP_BITS) - 1)) + 1
     parts = (
-        texts.mapInArrow(_count_pairs, "pair long, n long")
-        .groupBy("pair")
+        texts.mapInArrow(_run_counter(known), "run long, n long")
+        .groupBy("run")
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") >= least)
         .groupBy(F.bitmap_bucket_number(slot).alias("part"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     )
-    found = np.zeros(1 << (PAIR_BITS - 3), dtype=np.uint8)
+    found = np.zeros(1 << (MAP_BITS - 3), dtype=np.uint8)
     for row in parts.toLocalIterator():
         bits = np.frombuffer(row["bits"], np.uint8)
         found[(row["part"] - 1) * len(bits) : row["part"] * len(bits)] = bits
@@ -163,15 +184,13 @@ def count_phrases(texts: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     they are (``length``) and ``n``. One row for each language, of length 0, has
     the number of all its words.
 
-    A frequent phrase consists of frequent pairs, so windows end where a pair
-    isn't one. What they leave out can't reach ``least``.
+    All runs of words within a frequent phrase are frequent, so windows end where
+    a word, pair or triple isn't. What they leave out can't reach ``least``.
     """
-    spark = texts.sparkSession
-    frequent = spark.sparkContext.broadcast(frequent_pairs(texts, least))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _window_counter(frequent.value)(batches)
-
+    context = texts.sparkSession.sparkContext
+    short = frequent_runs(texts, least)
+    triples = frequent_runs(texts, least, context.broadcast(short))
+    count = _window_counter(context.broadcast(short | triples))
     schema = f"lang string, {', '.join(f'{w} string' for w in _WORDS)}, n long"
     windows = texts.mapInArrow(count, schema).groupBy("lang", *_WORDS).agg(F.sum("n").alias("n"))
     length = LONGEST - F.bit_count(F.grouping_id())

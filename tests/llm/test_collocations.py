@@ -45,7 +45,7 @@ def plain_collocations(rows, least, phrases, absorbed):
 
 @pytest.mark.parametrize("absorbed", [100, 60])
 def test_equals_plain_counting(spark, monkeypatch, absorbed):
-    for name, value in (("TEXT_BYTES_AT_ONCE", 300), ("PAIRS_AT_ONCE", 200), ("WINDOWS_AT_ONCE", 50)):
+    for name, value in (("TEXT_BYTES_AT_ONCE", 300), ("RUNS_AT_ONCE", 200), ("WINDOWS_AT_ONCE", 50)):
         monkeypatch.setattr(collocations, name, value)
     rng = random.Random(absorbed)
     # Invented words; \x1c and the no-break space belong to words, \x0b ends a piece.
