@@ -8,9 +8,9 @@ planning costs the same for a thousand documents as for a billion.
 
 from __future__ import annotations
 
-import base64
 import bisect
 import functools
+import math
 import os
 import zlib
 from collections import Counter
@@ -21,6 +21,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from breachboard.sources.workspace import shared_root
 
@@ -29,7 +30,8 @@ LENGTH_STEP = 16
 #: Patterns that the planner prices for each piece length, at most.
 MOST_PATTERNS_TRIED = 40
 END_OF_DOCUMENT = 1
-RANKING_PARTS = 64
+#: Pieces that one task ranks, about.
+RANKED_TOGETHER = 100_000
 END_OF_TEXT = "<|endoftext|>"
 #: How byte-level vocabularies of this family split text before merging bytes.
 WORD_PATTERN = (
@@ -49,23 +51,53 @@ _PIECES = pa.list_(
 PIECES_TYPE = "array<struct<start:bigint,length:bigint,ids_crc32:bigint,doc_tokens:bigint>>"
 
 
+class ByteTokenizer:
+    """A byte-level vocabulary, read from a file of the ``tokenizers`` package."""
+
+    def __init__(self, path: str):
+        self._exact = Tokenizer.from_file(path)
+        signs = {sign: byte for byte, sign in enumerate(_byte_signs())}
+        ranks = {
+            bytes(signs[c] for c in token): number
+            for token, number in self._exact.get_vocab(with_added_tokens=False).items()
+            if token != END_OF_TEXT
+        }
+        self._fast = tiktoken.Encoding(
+            Path(path).stem,
+            pat_str=WORD_PATTERN,
+            mergeable_ranks=ranks,
+            special_tokens={END_OF_TEXT: self._exact.token_to_id(END_OF_TEXT)},
+        )
+
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids as the ``tokenizers`` package gives them.
+
+        A library four times as fast finds the same ids, but refuses texts with
+        very long runs of white space. Those go to the package itself.
+        """
+        try:
+            return self._fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(self._exact.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+
+def _byte_signs() -> list[str]:
+    """The sign that stands for each byte in byte-level vocabularies: printable
+    ones for themselves, all others for letters from U+0100 on, in order."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(byte if byte in printable else next(others)) for byte in range(256)]
+
+
 @functools.cache
-def load_tokenizer(path: str) -> tiktoken.Encoding:
-    """A byte-level tokenizer from a file of base64 tokens and their ids."""
-    lines = Path(path).read_bytes().splitlines()
-    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-    return tiktoken.Encoding(
-        Path(path).stem,
-        pat_str=WORD_PATTERN,
-        mergeable_ranks=ranks,
-        special_tokens={END_OF_TEXT: len(ranks)},
-    )
+def load_tokenizer(path: str) -> ByteTokenizer:
+    """The vocabulary of a file, read once in each process."""
+    return ByteTokenizer(path)
 
 
-def document_ids(text: str | None, tokenizer: tiktoken.Encoding) -> np.ndarray:
+def document_ids(text: str | None, tokenizer: ByteTokenizer) -> np.ndarray:
     """The token ids of a document, with the end-of-document id added."""
-    ids = tokenizer.encode_to_numpy(text or "", allowed_special="all")
-    return np.append(ids, END_OF_DOCUMENT).astype("<u4")
+    return np.append(tokenizer.encode(text or ""), END_OF_DOCUMENT).astype("<u4")
 
 
 def cut_documents(
@@ -120,13 +152,13 @@ def pack_documents(
 
     The driver sees the histogram of lengths, which has a bounded number of
     rows. Pieces are ranked among those of about the same length and take the
-    places of the patterns in that order. Ranking is split into parts by hash,
-    so a length that very many pieces share is no bottleneck.
+    places of the patterns in that order. Ranking is split by hash into as many
+    parts as the most frequent length needs.
 
     ``tokenizer_path`` defaults to the 50k byte-level vocabulary in the folder
     that the environment variable TOKENIZER_DIR names.
     """
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     spark = docs.sparkSession
     shared_root(spark)
     step = LENGTH_STEP
@@ -135,11 +167,13 @@ def pack_documents(
         .withColumn(
             "size", F.least(F.ceil(F.col("length") / step) * step, F.lit(sequence_tokens))
         )
-        .withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(RANKING_PARTS)))
         .checkpoint()
     )
+    histogram = {r["size"]: r["count"] for r in pieces.groupBy("size").count().collect()}
+    parts = math.ceil(max(histogram.values(), default=1) / RANKED_TOGETHER)
+    hashed = F.xxhash64("doc_id", "start", "ids_crc32", "doc_tokens")
+    pieces = pieces.withColumn("part", F.pmod(hashed, F.lit(parts)))
     counts = pieces.groupBy("size", "part").agg(F.count(F.lit(1)).alias("pieces")).checkpoint()
-    histogram = {r["size"]: r["n"] for r in counts.groupBy("size").agg(F.sum("pieces").alias("n")).collect()}
     places = spark.createDataFrame(
         plan_places(histogram, sequence_tokens, step),
         "size long, first_rank long, after_rank long, each long, first_sequence long",

@@ -6,9 +6,10 @@ import struct
 import zlib
 from collections import defaultdict
 
+import pytest
 from tokenizers import Tokenizer
 
-from breachboard.llm.packing import pack_documents
+from breachboard.llm.packing import load_tokenizer, pack_documents
 
 
 def test_every_token_has_one_place(spark, data_dir):
@@ -50,3 +51,11 @@ def test_repeated_rows_and_empty_table(spark):
     assert len({(r.sequence_id, r.offset) for r in got}) == len(got)
     assert sum(r.start == 0 for r in got) == len(rows)
     assert pack_documents(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("sign", [" ", "\t", "\n", "\u3000"])
+def test_very_long_white_space(sign):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain = Tokenizer.from_file(path)
+    for text in (sign * 1_500_000, f"one{sign * 1_000_000}two {sign * 3}\n<|endoftext|>"):
+        assert load_tokenizer(path).encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
