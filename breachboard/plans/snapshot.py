@@ -9,21 +9,35 @@ instead of from the raw export.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from breachboard.model import INCIDENT_COLUMNS, INCIDENTS_SCHEMA, SCHEMAS, Model
+from breachboard.model import (
+    CITY_RULES,
+    INCIDENT_COLUMNS,
+    INCIDENTS_SCHEMA,
+    SCHEMAS,
+    SECTOR_RULES,
+    STATUS_RULES,
+    Model,
+)
 from breachboard.operators import cleaning, quality
 from breachboard.sources.tables import read_model, table_path
-from breachboard.sources.workspace import new_location
+from breachboard.sources.workspace import lasting_root
 
 DIMENSIONS = ("organizations", "attack_types", "response_teams")
 STORED_INCIDENTS = T.StructType([*INCIDENTS_SCHEMA.fields, T.StructField("year", T.IntegerType())])
 #: Session settings with this prefix say where the cleaned tables are stored.
 STORED_SETTING = "spark.breachboard.cleaned."
+#: To be raised when cleaning gives other results, so that older copies are not read.
+CLEANING_VERSION = 1
+PUBLISHED = "root string, state string, location string, published_at timestamp"
 
 
 @dataclass(frozen=True)
@@ -68,30 +82,77 @@ def write_clean_model(cleaned: Model, base: str) -> None:
         getattr(cleaned, name).write.mode("errorifexists").parquet(f"{base}/{name}")
 
 
-def stored_clean_model(spark: SparkSession, root: str) -> str:
-    """Where the cleaned tables of ``root`` are stored, cleaning them if needed.
-
-    The first report of a session cleans the raw tables; later ones find the
-    result through a session setting named after the raw files' names, sizes
-    and times. Changed files therefore lead to a new cleaning pass.
-    """
+def source_state(spark: SparkSession, root: str) -> str:
+    """A short text that changes whenever the raw tables of ``root`` or the rules
+    for cleaning them do. It covers the files' names, sizes and times."""
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
         .load([table_path(root, name) for name in ("incidents", *DIMENSIONS)])
     )
-    state = files.agg(
+    seen = files.agg(
         F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
     ).first()
-    setting = f"{STORED_SETTING}{state[0]}.{state[1]}"
+    rules = repr((CLEANING_VERSION, SECTOR_RULES, CITY_RULES, STATUS_RULES))
+    return hashlib.sha256(f"{seen[0]} {seen[1]} {rules}".encode()).hexdigest()
+
+
+def published_snapshots(spark: SparkSession) -> DataFrame:
+    """All complete cleaned copies in the shared folder: ``root``, ``state``,
+    ``location`` and ``published_at``."""
+    try:
+        return spark.read.schema(PUBLISHED).parquet(f"{lasting_root(spark)}/cleaned-*/published")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], PUBLISHED)
+
+
+def stored_clean_model(spark: SparkSession, root: str) -> str:
+    """Where the cleaned tables of ``root`` are stored, cleaning them if needed.
+
+    Applications that share a checkpoint folder share the copy. It becomes
+    visible with a record that is written after all tables, so a cleaning pass
+    that was interrupted is never read. If two applications clean the same files
+    at once, both finish, and later ones read the copy published first.
+    """
+    state = source_state(spark, root)
+    setting = f"{STORED_SETTING}{state}"
     location = spark.conf.get(setting, None)
     if location is None:
-        location = new_location(spark, "cleaned")
-        write_clean_model(cleaning.clean_model(read_model(spark, root)), location)
+        found = published_snapshots(spark).where(F.col("state") == state)
+        first = found.orderBy("published_at", "location").first()
+        location = first["location"] if first else _publish_clean_model(spark, root, state)
         spark.conf.set(setting, location)
     return location
 
 
+def _publish_clean_model(spark: SparkSession, root: str, state: str) -> str:
+    location = f"{lasting_root(spark)}/cleaned-{uuid.uuid4().hex}"
+    write_clean_model(cleaning.clean_model(read_model(spark, root)), location)
+    record = spark.range(1).select(
+        F.lit(root.rstrip("/")).alias("root"),
+        F.lit(state).alias("state"),
+        F.lit(location).alias("location"),
+        F.current_timestamp().alias("published_at"),
+    )
+    record.coalesce(1).write.parquet(f"{location}/published")
+    return location
+
+
+def replaced_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned copies of ``root`` that no new report reads any more.
+
+    They belong to earlier states of the raw files, or were published after
+    another copy of the same state. Nothing is deleted here: whoever runs the
+    jobs can remove these folders once the reports that still read them have ended.
+    """
+    copies = published_snapshots(spark).where(F.col("root") == root.rstrip("/"))
+    turn = F.row_number().over(Window.partitionBy("state").orderBy("published_at", "location"))
+    current = (F.col("state") == source_state(spark, root)) & (F.col("turn") == 1)
+    return copies.withColumn("turn", turn).where(~current).select("location", "published_at")
+
+
 def build_clean_snapshot(spark: SparkSession, raw: Model, location: str) -> Snapshot:
     """Check keys, audit duplicates, clean, and write the model to ``location``.
 

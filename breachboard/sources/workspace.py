@@ -32,6 +32,12 @@ def shared_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or base).rstrip("/")
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """The shared folder that later applications find again: Spark gives each
+    application a checkpoint folder of its own inside it."""
+    return shared_root(spark).rsplit("/", 1)[0]
+
+
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder path under the shared root for one output."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"

@@ -1,6 +1,7 @@
 """Durable outputs: snapshot, CSV round trips, extract, incremental refresh."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,3 +80,41 @@ def test_csv_round_trip_keeps_empty_text_quotes_and_line_breaks(spark):
         path = export_csv(df, new_location(spark, "t-text"), line_sep=line_sep)
         back = load_csv(spark, path, df.schema)
         assert {r.org_id: r.org_name for r in back.collect()} == dict(enumerate(texts))
+
+
+def test_large_csv_files_are_read_by_several_tasks(spark):
+    # Made-up names; only the second folder has line breaks inside quotes.
+    names = ["", None, " a ", 'say "hi", then', '"', '""', "a,b", "é", ' ""x"" ']
+    rows = [(k, names[k % len(names)]) for k in range(20_000)]
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        for extra, several in ([], True), ([(-1, "two\nlines"), (-2, "a\rb")], False):
+            df = spark.createDataFrame(rows + extra, "org_id long, org_name string").coalesce(1)
+            for line_sep in ("\n", "\r\n"):
+                path = export_csv(df, new_location(spark, "t-large"), line_sep=line_sep)
+                back = load_csv(spark, path, df.schema, split_above=50_000)
+                assert (back.rdd.getNumPartitions() > 3) == several
+                assert sorted(map(tuple, back.collect())) == sorted(rows + extra)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+
+
+def test_applications_share_complete_cleaned_tables(spark, data_dir, tmp_path):
+    root = tmp_path / "tables"
+    shutil.copytree(data_dir / "odd", root, copy_function=shutil.copyfile)
+    root.chmod(0o755)
+    first = snapshot.stored_clean_model(spark, str(root))
+    # A new session has none of the settings that the first one found its copy by.
+    assert snapshot.stored_clean_model(spark.newSession(), str(root)) == first
+    assert snapshot.replaced_snapshots(spark, str(root)).count() == 0
+
+    # An interrupted pass leaves tables without a record, and is never read.
+    broken = f"{snapshot.lasting_root(spark)}/cleaned-interrupted"
+    spark.range(1).write.mode("overwrite").parquet(f"{broken}/incidents")
+    assert snapshot.stored_clean_model(spark.newSession(), str(root)) == first
+
+    os.utime(root / "incidents.parquet", (1, 1))
+    second = snapshot.stored_clean_model(spark, str(root))
+    assert second != first
+    assert [r.location for r in snapshot.replaced_snapshots(spark, str(root)).collect()] == [first]
