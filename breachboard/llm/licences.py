@@ -22,7 +22,19 @@ _NAME = r"\(*\w(?:[\w.:-]*\w)?\+?\)*"
 IDENTIFIER_LINE = rf"(?i)SPDX-License-Identifier:[ \t]*({_NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_NAME})*)"
 CUES = r"(?i)licen[cs]e|permission|redistribut|public domain"
 
-#: What files and licence texts usually say, by SPDX identifier.
+#: Names of the GNU licences and of the Creative Commons ones, by identifier without version.
+GNU_LICENCES = {"GPL": "General Public", "LGPL": "Lesser General Public", "AGPL": "Affero General Public"}
+CC_LICENCES = {
+    "CC-BY": "Attribution",
+    "CC-BY-SA": "Attribution-ShareAlike",
+    "CC-BY-ND": "Attribution-NoDerivatives",
+    "CC-BY-NC": "Attribution-NonCommercial",
+    "CC-BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "CC-BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+#: What files and licence texts usually say, by SPDX identifier. Other versions of
+#: a licence are told by the version that a statement names.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT license. See LICENSE file in the project root for full license information."),
@@ -42,37 +54,60 @@ TEMPLATES = (
         "http://www.apache.org/licenses/LICENSE-2.0",
     ),
     ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
-    (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-        "General Public License as published by the Free Software Foundation, either version 3 of the "
-        "License, or (at your option) any later version.",
+    *(
+        (f"{short}-3.0", text.format(name))
+        for short, name in GNU_LICENCES.items()
+        for text in (
+            "This work is licensed under the GNU {} License, version 3.",
+            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+            "{} License as published by the Free Software Foundation, either version 3 of the License, or (at "
+            "your option) any later version.",
+        )
     ),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
-    ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
     (
-        "BSD-3-Clause",
+        "BSD-2-Clause",
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "provided that the following conditions are met:",
     ),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    (
-        "CC-BY-NC-4.0",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    *((f"{short}-4.0", f"Licensed under {short.replace('CC-', 'CC ')} 4.0.") for short in CC_LICENCES),
+    *(
+        (f"{short}-4.0", f"This work is licensed under a Creative Commons {name} 4.0 International License.")
+        for short, name in CC_LICENCES.items()
     ),
     ("CC0-1.0", "Released into the public domain under CC0 1.0 Universal."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
 
+#: Terms that tell licences of similar wording apart: a statement only goes with
+#: templates that have the same ones.
+DISTINGUISHING = (
+    r"(?i)affero|agpl",
+    r"(?i)lesser|lgpl|library general",
+    r"(?i)share-?alike|by(?:-nc)?-sa",
+    r"(?i)no-?deriv|by(?:-nc)?-nd",
+    r"(?i)non-?commercial|by-nc",
+    r"(?i)2-clause",
+    r"(?i)3-clause",
+)
+#: Where a statement names its licence's version.
+VERSION = (
+    r"(?i)(?:version\s+|(?:\b|gpl)v\.?\s?|gpl[- ]|\b(?:by|sa|nc|nd|cc0)\s+"
+    r"|(?:attribution|sharealike|noncommercial|noderiv\w*)\s+)(\d(?:\.\d)?)(?!\d)"
+)
+#: Conditions that follow the ones all BSD licences have.
+FURTHER_CONDITIONS = {
+    "BSD-4-Clause": r"(?i)all\s+advertising\s+materials\s+mentioning",
+    "BSD-3-Clause": r"(?i)neither\s+the\s+names?\s+of",
+}
+
 
 def _terms(text: str) -> list[str]:
     return [w for w in re.split(r"[^a-z0-9]+", text.lower()) if w]
@@ -115,7 +150,9 @@ def find_licences(
     without a template too. Its expression is taken without "-only" and
     "-or-later"; those of several lines are joined by AND. Elsewhere, lines
     and paragraphs with words such as "license" are compared, the most
-    similar one counts, and equal ones go to the first licence by name. Files
+    similar one counts, and equal ones go to the last licence by name. Terms such
+    as "Lesser" or "ShareAlike" must agree. Of licences with versions, a statement
+    must name one; the first counts. Files
     without text or path, or with no similar statement, inherit; if no
     directory above has a licence file, the three columns are NULL. Repeated
     rows stay.
@@ -162,10 +199,21 @@ def _best_statement(text: Column) -> Column:
     """The licence a text names, else the most similar template of any statement, or NULL."""
     pieces = F.array_distinct(F.concat(F.split(text, r"\n"), F.split(text, r"\n\s*\n")))
     statements = F.filter(pieces, lambda piece: F.rlike(piece, F.lit(CUES)))
-    best = F.array_max(F.transform(statements, _most_similar))
+    best = _let(
+        F.array_max(F.transform(statements, _most_similar)),
+        lambda found: F.when(found["licence"] == "BSD-2-Clause", _with_further_conditions(found, text)).otherwise(found),
+    )
     return F.when(F.rlike(text, F.lit(CUES)), F.coalesce(_named_licence(text), best))
 
 
+def _with_further_conditions(found: Column, text: Column) -> Column:
+    """The licence that a text's last conditions make of the shortest BSD licence."""
+    licence = found["licence"]
+    for name, condition in reversed(FURTHER_CONDITIONS.items()):
+        licence = F.when(F.rlike(text, F.lit(condition)), F.lit(name)).otherwise(licence)
+    return F.struct(found["similarity"].alias("similarity"), licence.alias("licence"))
+
+
 def _named_licence(text: Column) -> Column:
     """What the SPDX-License-Identifier lines of a text say, or NULL."""
     known = F.create_map(*(F.lit(x) for name in sorted({n for n, _ in TEMPLATES}) for x in (name.lower(), name)))
@@ -187,24 +235,39 @@ def _named_licence(text: Column) -> Column:
     return _let(F.array_distinct(F.transform(lines, usual)), joined)
 
 
+def distinguishing_terms(text: str) -> str:
+    """A sign for each distinguishing term, telling whether a text has it."""
+    return "".join("+" if re.search(term, text) else "-" for term in DISTINGUISHING)
+
+
 def _most_similar(statement: Column) -> Column:
-    """Similarity and name of the template closest to one statement."""
+    """Similarity and name of the template closest to one statement, or NULL."""
     rarity, vectors = template_weights()
     rarities = F.create_map(*(F.lit(x) for item in rarity.items() for x in item))
     unknown = F.lit(rarity_of(0))
+    stated = F.regexp_extract(statement, VERSION, 1)
+    version = F.when(F.length(stated) == 1, F.concat(stated, F.lit(".0"))).otherwise(stated)
+    terms = F.concat(*(F.when(F.rlike(statement, F.lit(t)), "+").otherwise("-") for t in DISTINGUISHING))
 
-    def compare(weighted: Column) -> Column:
+    def compare(seen: Column) -> Column:
+        weighted = seen["weighted"]
         norm = F.sqrt(F.aggregate(weighted, F.lit(0.0), lambda s, x: s + x["weight"] * x["weight"]))
         found = []
-        for (name, _), vector in zip(TEMPLATES, vectors):
+        for (name, text), vector in zip(TEMPLATES, vectors):
             weights = F.create_map(*(F.lit(x) for item in vector.items() for x in item))
             product = F.aggregate(
                 weighted,
                 F.lit(0.0),
                 lambda s, x: s + x["weight"] * F.coalesce(F.element_at(weights, x["term"]), F.lit(0.0)),
             )
+            family = re.sub(r"\d\.\d$", "", name)
+            fits = seen["terms"] == distinguishing_terms(text)
+            named = F.lit(name)
+            if family != name:
+                fits &= seen["version"] != ""
+                named = F.concat(F.lit(family), seen["version"])
             found.append(
-                F.struct(F.round(product / norm, 6).alias("similarity"), F.lit(name).alias("licence"))
+                F.when(fits, F.struct(F.round(product / norm, 6).alias("similarity"), named.alias("licence")))
             )
         return F.array_max(F.array(*found))
 
@@ -215,7 +278,8 @@ def _most_similar(statement: Column) -> Column:
         )
 
     words = F.filter(F.split(F.lower(statement), "[^a-z0-9]+"), lambda w: w != "")
-    return _let(F.transform(term_counts(words), weigh), compare)
+    weighted = F.transform(term_counts(words), weigh)
+    return _let(F.struct(weighted.alias("weighted"), version.alias("version"), terms.alias("terms")), compare)
 
 
 def term_counts(words: Column) -> Column:
