@@ -1,6 +1,9 @@
 """Main texts of small made-up pages."""
 
-from breachboard.llm.main_text import extract_main_text, text_blocks
+import random
+import time
+
+from breachboard.llm.main_text import RUN_WORDS, extract_main_text, text_blocks
 
 SCHEMA = "page_id long, url string, html string"
 
@@ -43,3 +46,48 @@ def test_repeated_runs_of_a_host_go(spark):
     got = {r.page_id: r.main_text for r in extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert [got[k] for k in range(4)] == [f"{k}\n{text}" for k, text in enumerate(own)]
     assert {got[k] for k in (9, 20, 21, 22)} == {notice}
+
+
+def test_sections_about_surroundings_stay():
+    inside = (
+        '<h2 id="related-work">One</h2><h2 id="social-contract" class="search">Two</h2>'
+        '<section id="advertising-law" class="advertising-law"><p>Three</p></section><p id="comments">Four</p>'
+    )
+    left_out = '<div class="related-posts">x</div><ul class="social"><li>x</ul><div class="comment-list">x</div>'
+    page = f"<div id='sidebar-left'>x</div><article>{inside}{left_out}</article>"
+    assert text_blocks(page) == ["One", "Two", "Three", "Four"]
+
+
+def test_unmatched_tags_cost_little():
+    started = time.process_time()
+    for page in ("<span>" * 40_000 + "</b>" * 40_000, "<p><div>" + "<i>" * 40_000 + "<p></p>" * 40_000):
+        assert text_blocks(f"{page}end") == ["end"]
+    assert time.process_time() - started < 10
+
+
+def test_repeated_runs_equal_a_plain_search(spark):
+    """Random pages of few made-up words, some passages shared between them."""
+    rng = random.Random(4)
+    shared = [rng.choices("abcdefgh", k=rng.randint(8, 14)) for _ in range(6)]
+    pages = []
+    for k in range(40):
+        words = []
+        for _ in range(4):
+            words += rng.choices("ijklmnopqrstuvwxyz", k=rng.randint(0, 9)) + rng.choice(shared)
+        pages.append((k, f"http://{'ab'[k % 4 == 0]}.org/{k}", words))
+
+    def plain(page):
+        _, url, words = page
+        covered = set()
+        for at in range(len(words) - RUN_WORDS + 1):
+            run = words[at : at + RUN_WORDS]
+            having = [
+                w for _, u, w in pages if u[:12] == url[:12] and any(w[i : i + RUN_WORDS] == run for i in range(len(w)))
+            ]
+            if len(having) >= 3:
+                covered.update(range(at, at + RUN_WORDS))
+        return " ".join(w for i, w in enumerate(words) if i not in covered) or " ".join(words)
+
+    table = spark.createDataFrame([(k, url, f"<p>{' '.join(words)}") for k, url, words in pages], SCHEMA)
+    got = {r.page_id: r.main_text for r in extract_main_text(table).collect()}
+    assert got == {page[0]: plain(page) for page in pages}
