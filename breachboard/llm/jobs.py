@@ -6,6 +6,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +32,16 @@ QUERY_EVERY = 50
 #: Embedding components are compared in steps of one part in this many.
 STEPS = 256
 NEIGHBOURS = 5
-#: Session setting with the secret key for pseudonyms, and what holds without it.
-KEY_SETTING, KEY = "spark.breachboard.pseudonymKey", "set your own key"
+#: Session setting with the secret key for pseudonyms.
+KEY_SETTING = "spark.breachboard.pseudonymKey"
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The session's secret key. Without one, a random key holds for the session:
+    pseudonyms then link its documents, but not those of other runs."""
+    if not spark.conf.get(KEY_SETTING, None):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -103,7 +113,7 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents with pseudonyms in place of personal data."""
     docs = scan_table(spark, root, "documents")
-    return replace_personal_data(docs, spark.conf.get(KEY_SETTING, KEY))
+    return replace_personal_data(docs, pseudonym_key(spark))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

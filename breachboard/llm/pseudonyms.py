@@ -34,16 +34,30 @@ SECRETS = (
     r"[\"'][^\s\x{85}\p{Z}\"']{8,}+",
     r"(?![\"'])[^\s\x{85}\p{Z}]{8,}+",
 )
+_LETTER = r"[\w\p{L}\p{M}]"
+#: Words before a credential, in the languages of the texts.
+SECRET_WORDS = "password|passwd|passwort|kennwort|contrase[nñ]a|secret|token|key"
+#: Signs of European account numbers (IBAN) after the check digits, by country.
+ACCOUNT_SIGNS = {
+    "NO": 11, "BE": 12, "DK": 14, "FI": 14, "NL": 14, "AT": 16, "LU": 16, "LT": 16, "EE": 16, "HR": 17, "CH": 17,
+    "LV": 17, "LI": 17, "DE": 18, "IE": 18, "GB": 18, "BG": 18, "ES": 20, "SE": 20, "SK": 20, "CZ": 20, "RO": 20,
+    "PT": 21, "IS": 22, "FR": 23, "IT": 23, "GR": 23, "MC": 23, "PL": 24, "HU": 24, "CY": 24, "MT": 27,
+}
+_ACCOUNTS = "|".join(rf"{country}\d\d(?: ?[0-9A-Z]){{{n}}}" for country, n in ACCOUNT_SIGNS.items())
+_HEX = "[0-9A-Fa-f]{1,4}"
 #: What is looked for. A word or number that goes on beyond a value is no match.
 WORD_PATTERNS = {
-    "email": r"(?<![.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,8}",
-    "access_key": r"AKIA[0-9A-Z]{16}(?!\w)",
-    "credential": r"\w++(?= ?[=:])(?<=(?i:password|passwd|secret|token|key)\w{0,16})"
+    "email": r"(?<![.%+-])[\w\p{L}\p{M}.%+-]++@[\p{L}0-9-]++(?:\.[\p{L}0-9-]++){1,8}",
+    "access_key": r"(?:AKIA[0-9A-Z]{16}|gh[oprsu]_[0-9A-Za-z]{36,}+)(?!\w)",
+    "bearer": r"(?i:bearer) [\w.~+/=-]{16,}+",
+    "account": rf"(?:{_ACCOUNTS})(?!\w)",
+    "ip_address_6": rf"(?=[A-Fa-f:]*\d)(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})(?![\w:])",
+    "credential": rf"(?:(?i:mot de passe)|{_LETTER}++(?= ?[=:])(?<=(?i:{SECRET_WORDS})\w{{0,16}}))"
     rf" ?[=:] ?(?:{'|'.join(SECRETS)})",
 }
 NUMBER_PATTERNS = {
     "ip_address": r"(?<!\.)\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\w|\.\d)",
-    "date": r"(?<![./-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?!\w|[./-]\d)",
+    "date": r"(?<![./-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d?\.\d\d?\.\d{4})(?!\w|[./-]\d)",
     "national_id": r"(?<!-)\d{3}-\d\d-\d{4}(?!\w|-\d)",
     "phone": rf"(?<![.+-])(?:{'|'.join(PHONES)})",
 }
@@ -56,28 +70,32 @@ CARD_LAYOUT = r"^\d{4,}(?:([ -])\d+(?:\1\d+)*)?$"
 #: Any of them but cards. What comes first rules out most places of a text at once.
 ANYWHERE = (
     rf"(?<!\w)(?:(?=[\d(+])(?:{'|'.join(NUMBER_PATTERNS.values())})"
-    rf"|(?=[\w.%+-])(?:{'|'.join(WORD_PATTERNS.values())}))"
+    rf"|(?=[\w\p{{L}}.%+-])(?:{'|'.join(WORD_PATTERNS.values())}))"
 )
 #: The part of a value that is permuted, between two that stay.
 PARTS = {
     "email": r"^()([^@]+)(@.*)$",
-    "access_key": r"^(AKIA)(.*)()$",
-    "credential": r"^(\w+ ?[=:] ?[\"']?)(.*)()$",
+    "access_key": r"^(AKIA|gh._)(.*)()$",
+    "bearer": r"^(\w+ )(.*)()$",
+    "ip_address_6": r"^()(.*)()$",
+    "credential": r"^((?:(?i:mot de passe)|[\w\p{L}\p{M}]+) ?[=:] ?[\"']?)(.*)()$",
     "national_id": r"^(\d)(.*)()$",
     "phone": r"^((?:\+\d{1,3}[ .-]?)?\(?\d)(.*)()$",
     "card": r"^(\d)(.*)(\d)$",
 }
-DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy", "dd.MM.yyyy")
-_LETTERS = "[0-9A-Za-z]"
+DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy", "dd.MM.yyyy", "d.M.yyyy")
+#: Signs that are permuted, each kind within itself. The last kind has accents.
+_LETTERS = "[0-9A-Za-zÀ-ÿ]"
 
 
 def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:
     """``docs`` with pseudonyms in place of personal data and credentials.
 
     Replaced are e-mail addresses (what stands before the @), phone numbers,
-    payment card numbers with a right check digit, IP addresses, dates that
-    exist, national ids like 123-45-6789, cloud access keys and credentials
-    after a word such as ``password=``. Other numbers stay, also nine digits in
+    payment card and European account numbers (IBAN) with right check digits,
+    IP addresses, dates that exist, national ids like 123-45-6789, access keys,
+    bearer tokens and credentials after a word such as ``password=``. Letters of
+    other scripts within a value stay. Other numbers stay, also nine digits in
     threes without a country code, which are mostly amounts.
 
     ``key`` decides the pseudonyms; keep it secret, and keep it to link
@@ -150,6 +168,7 @@ def pseudonym(value: Column, key: str) -> Column:
         _kind(value),
         lambda kind: F.when(kind == "ip_address", _new_address(value, key))
         .when(kind == "date", _new_date(value, key))
+        .when(kind == "account", _new_account(value, key))
         .otherwise(_new_signs(value, kind, key)),
     )
 
@@ -200,6 +219,26 @@ def _new_address(value: Column, key: str) -> Column:
     return F.when(F.forall(numbers, lambda n: n < 256), new).otherwise(value)
 
 
+def account_rest(number: Column) -> Column:
+    """The rest of an account number by 97, its letters read as 10 to 35."""
+    codes = F.transform(F.split(F.regexp_replace(number, " ", ""), ""), F.ascii)
+    return F.aggregate(
+        codes, F.lit(0), lambda rest, c: F.when(c < 58, 10 * rest + c - 48).otherwise(100 * rest + c - 55) % 97
+    )
+
+
+def _new_account(value: Column, key: str) -> Column:
+    """Permute what follows the check digits of a valid number, and renew those."""
+    country, body = value.substr(1, 2), F.substring(value, 5, 2**31 - 1)
+
+    def renewed(new: Column) -> Column:
+        check = 98 - account_rest(F.concat(new, country, F.lit("00")))
+        return F.concat(country, F.lpad(check.cast("string"), 2, "0"), new)
+
+    valid = account_rest(F.concat(body, value.substr(1, 4))) == 1
+    return F.when(valid, _let(_permuted_text(body, key), renewed)).otherwise(value)
+
+
 def _new_date(value: Column, key: str) -> Column:
     many, few = SPAN_DAYS[1], SPAN_DAYS[0]
     start = F.lit(SPAN_START).cast("date")
@@ -246,11 +285,13 @@ def _permuted_text(body: Column, key: str) -> Column:
     """``body`` with permuted letters and digits; other signs keep their places."""
 
     def first(code: Column) -> Column:
-        return F.when(code < 58, 48).when(code < 91, 65).otherwise(97)
+        return F.when(code < 58, 48).when(code < 91, 65).when(code < 192, 97).otherwise(192)
 
     def write(found: Column) -> Column:
         codes = found["codes"]
-        sizes = F.transform(codes, lambda c: F.when(c < 58, 10).otherwise(found["letters"]).cast("bigint"))
+        sizes = F.transform(
+            codes, lambda c: F.when(c < 58, 10).when(c < 192, found["letters"]).otherwise(64).cast("bigint")
+        )
         numbers = F.transform(codes, lambda c: (c - first(c)).cast("bigint"))
         new = F.zip_with(permute(numbers, sizes, key), codes, lambda n, c: F.char(n + first(c)))
         gaps = F.split(body, _LETTERS, -1)
@@ -261,10 +302,10 @@ def _permuted_text(body: Column, key: str) -> Column:
     def read(signs: Column) -> Column:
         return F.struct(
             F.transform(F.split(signs, ""), F.ascii).alias("codes"),
-            F.when(F.rlike(signs, F.lit("^[0-9a-f]+$")), 6).otherwise(26).alias("letters"),
+            F.when(F.rlike(signs, F.lit("^(?:[0-9a-f]+|[0-9A-F]+)$")), 6).otherwise(26).alias("letters"),
         )
 
-    found = _let(F.regexp_replace(body, "[^0-9A-Za-z]", ""), read)
+    found = _let(F.regexp_replace(body, "[^0-9A-Za-zÀ-ÿ]", ""), read)
     return F.when(F.rlike(body, F.lit(_LETTERS)), _let(found, write)).otherwise(body)
 
 
