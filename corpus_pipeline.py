@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breachboard.llm.decontamination import find_benchmark_passages
-from breachboard.llm.jobs import KEY, KEY_SETTING, held_out
+from breachboard.llm.jobs import held_out, pseudonym_key
 from breachboard.llm.packing import pack_documents
 from breachboard.llm.pseudonyms import replace_personal_data
 from breachboard.llm.simhash import keep_one_per_group
@@ -39,7 +39,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with pseudonyms in place of personal data."""
-    hidden = replace_personal_data(docs, spark.conf.get(KEY_SETTING, KEY))
+    hidden = replace_personal_data(docs, pseudonym_key(spark))
     return hidden.withColumn("n_chars", F.length("text").cast("long"))
 
 
