@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW_WORDS = 10
-ITEM_CHARS_AT_ONCE = 16_000_000
+#: Text of items in one automaton, which takes about 400 bytes for each character.
+ITEM_CHARS_AT_ONCE = 1_000_000
 
 FOUND_TYPE = (
     "struct<n_words:bigint,n_hit:bigint,runs:array<struct<first:bigint,after:bigint>>,"
@@ -68,7 +69,7 @@ def build_automaton(items: Iterable[tuple[str, str | None]], window: int) -> aho
             lengths[key] = len(part)
     automaton = ahocorasick.Automaton()
     for key, ids in holders.items():
-        automaton.add_word(key.decode("latin-1"), (lengths[key], tuple(sorted(ids))))
+        automaton.add_word(key.decode("latin-1"), (lengths[key], tuple(sorted(ids - {""}))))
     automaton.make_automaton()
     return automaton
 

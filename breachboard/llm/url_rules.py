@@ -64,8 +64,9 @@ def judge_urls(
     ``pages`` stay, but for those with a name of the four new ones.
 
     Distinct URLs are judged once, so a URL on very many pages costs no more
-    than another. Expansion uses only the path lengths that occur in rules for
-    the URL's own host, so it stays short however many rules there are.
+    than another. Expansion uses only the numbers of labels that hosts of rules
+    have, and the path lengths that occur in rules for the URL's own host. So it
+    stays short however many rules there are and however long a host is.
     """
     known = rules.where("host <> '' and path is not null and verdict is not null")
     expression = F.concat("host", F.lit("\n"), "path")
@@ -82,10 +83,10 @@ def judge_urls(
     urls = pages.select(F.col(url_column).alias("judged_url")).distinct().select(
         "judged_url", url_host(url).alias("host"), url_path(url).alias("path")
     )
-    labels = F.split("host", r"\.", -1)
-    suffixes = F.transform(
-        F.sequence(F.lit(1), F.size(labels)),
-        lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."),
+    labels = F.size(F.split("host", r"\.", -1))
+    wanted = sorted(row["labels"] for row in known.select(labels.alias("labels")).distinct().collect())
+    suffixes = F.array_compact(
+        F.array(*(F.when(labels >= n, F.substring_index("host", ".", -n)) for n in wanted)).cast("array<string>")
     )
     fitting = (
         urls.select("judged_url", "path", F.explode(suffixes).alias("suffix"))

@@ -52,3 +52,10 @@ def test_empty_tables_and_clashing_columns(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert find_benchmark_passages(docs, none).first().found.n_words == 2
     assert find_benchmark_passages(docs.limit(0), none).count() == 0
+
+
+def test_items_without_id_mark_words_only(spark):
+    docs = spark.createDataFrame([(1, "so a b c")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "a b"), (7, "b c")], "item_id long, text string")
+    found = find_benchmark_passages(docs, items).first().found
+    assert (found.n_hit, found["items"]) == (3, ["7"])

@@ -35,3 +35,11 @@ def test_empty_tables(spark):
     pages = spark.createDataFrame([(1, "http://a.com/de/")], "page_id long, url string")
     assert judge_urls(pages, rules_table(spark, [])).first().verdict == "allow"
     assert judge_urls(pages.limit(0), rules_table(spark, EXAMPLE_RULES)).count() == 0
+
+
+def test_very_long_hosts(spark):
+    """Hosts of 24,000 labels, which have as many suffixes."""
+    hosts = [f"{'a.' * 24_000}{end}" for end in ("com", "example.org", "net")]
+    pages = spark.createDataFrame([(k, f"http://{h}/de/") for k, h in enumerate(hosts)], "page_id long, url string")
+    got = {r.page_id: r.rule for r in judge_urls(pages, rules_table(spark, EXAMPLE_RULES)).collect()}
+    assert got == {0: "com/de/", 1: "org/", 2: None}
