@@ -46,22 +46,26 @@ def text_words(texts: list[bytes]) -> list[bytes]:
     return _END.join([*texts, b""]).translate(_NORMAL).replace(_END, b" \xff ").split()
 
 
-def run_hashes(words: list[bytes], language: str) -> list[np.ndarray]:
-    """Hashes of the one, two and three words from each place on.
+def run_hashes(words: list[bytes], language: str, longest: int) -> list[np.ndarray]:
+    """Hashes of the runs of one word, two words and so on from each place on.
 
-    They are zero where a piece of text holds no so many words.
+    They are zero where the piece of text ends before the run does.
     """
     marks = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     is_word = marks != np.uint64(xxhash.xxh3_64_intdigest(_END))
     single = np.where(is_word, _mixed(marks ^ np.uint64(xxhash.xxh3_64_intdigest(language))), np.uint64(0))
     runs = [single]
-    for k in (1, 2):
-        following = np.append(single[k:], np.zeros(min(k, len(words)), np.uint64))
-        complete = (runs[-1] != 0) & (following != 0)
-        runs.append(np.where(complete, _mixed(runs[-1] + following), np.uint64(0)))
+    for k in range(1, longest):
+        complete = (runs[-1] != 0) & (_later(single, k) != 0)
+        runs.append(np.where(complete, _mixed(runs[-1] + _later(single, k)), np.uint64(0)))
     return runs
 
 
+def _later(values: np.ndarray, places: int) -> np.ndarray:
+    """For each place the value some places on, or zero beyond the end."""
+    return np.append(values, np.zeros(places, values.dtype))[places:]
+
+
 def _mixed(hashes: np.ndarray) -> np.ndarray:
     hashes = hashes * _MIX
     return np.maximum(hashes ^ (hashes >> np.uint64(32)), np.uint64(1))
@@ -88,15 +92,16 @@ def _texts_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str,
             yield language, waiting
 
 
-def _run_counter(frequent: Broadcast | None):
-    """Counts words and pairs, or else triples of frequent pairs, by their hashes."""
+def _run_counter(length: int, frequent: Broadcast | None):
+    """Counts runs of words by their hashes, where the two runs that are a word
+    shorter are frequent. Without a map, words and pairs are all counted."""
 
     def runs_of(texts: list[bytes], language: str) -> np.ndarray:
-        single, double, triple = run_hashes(text_words(texts), language)
+        runs = run_hashes(text_words(texts), language, length)
         if frequent is None:
-            return np.concatenate([single[single != 0], double[double != 0]])
-        pairs = _is_frequent(double, frequent.value)
-        return triple[(triple != 0) & pairs & np.append(pairs[1:], False)[: len(pairs)]]
+            return np.concatenate([run[run != 0] for run in runs])
+        shorter = _is_frequent(runs[-2], frequent.value)
+        return runs[-1][(runs[-1] != 0) & shorter & _later(shorter, 1)]
 
     def counted(waiting: list[np.ndarray]) -> pa.RecordBatch:
         runs, times = np.unique(np.concatenate(waiting), return_counts=True)
@@ -121,13 +126,14 @@ def _window_counter(frequent: Broadcast):
 
     def windows(texts: list[bytes], language: str) -> Iterator[tuple[str | bytes, ...]]:
         words = text_words(texts)
-        runs = run_hashes(words, language)
-        single, double, triple = (_is_frequent(run, frequent.value) for run in runs)
-        further = np.zeros(len(words), dtype=np.int64)
-        for _ in range(LONGEST - 2):
-            further = np.where(triple, 1 + np.append(further[1:], 0)[: len(words)], 0)
-        length = np.where(double, 2 + further, single)
-        yield from repeat((language,), int(np.count_nonzero((runs[0] != 0) & (length == 0))))
+        runs = run_hashes(words, language, LONGEST)
+        goes_on, length = runs[0] != 0, np.zeros(len(words), dtype=np.int64)
+        unknown = np.count_nonzero(goes_on)
+        for run in runs:
+            goes_on = goes_on & _is_frequent(run, frequent.value)
+            length += goes_on
+        unknown -= np.count_nonzero(length)
+        yield from repeat((language,), int(unknown))
         yield from zip(repeat(language), compress(words, length == 1))
         for at in np.flatnonzero(length > 1).tolist():
             yield (language, *words[at : at + length[at]])
@@ -155,15 +161,16 @@ def _windows_batch(counts: Counter[tuple[str | bytes, ...]]) -> pa.RecordBatch:
     )
 
 
-def frequent_runs(texts: DataFrame, least: int, known: Broadcast | None = None) -> np.ndarray:
+def frequent_runs(texts: DataFrame, least: int, length: int, known: Broadcast | None = None) -> np.ndarray:
     """A bit map of the hashes of runs that occur at least ``least`` times.
 
-    These are words and pairs, or triples of the pairs in ``known``. The map has
-    a fixed size. Runs that share a bit only make windows longer than needed.
+    These are words and pairs, or runs of ``length`` words whose shorter runs are
+    in ``known``. The map has a fixed size. Runs that share a bit only make
+    windows longer than needed.
     """
     slot = F.col("run").bitwiseAND(F.lit((1 << MAP_BITS) - 1)) + 1
     parts = (
-        texts.mapInArrow(_run_counter(known), "run long, n long")
+        texts.mapInArrow(_run_counter(length, known), "run long, n long")
         .groupBy("run")
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") >= least)
@@ -184,13 +191,15 @@ def count_phrases(texts: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     they are (``length``) and ``n``. One row for each language, of length 0, has
     the number of all its words.
 
-    All runs of words within a frequent phrase are frequent, so windows end where
-    a word, pair or triple isn't. What they leave out can't reach ``least``.
+    All runs of words within a frequent phrase are frequent. So frequent runs are
+    found length by length, each from the one before, and windows end where a run
+    isn't frequent. What they leave out can't reach ``least``.
     """
     context = texts.sparkSession.sparkContext
-    short = frequent_runs(texts, least)
-    triples = frequent_runs(texts, least, context.broadcast(short))
-    count = _window_counter(context.broadcast(short | triples))
+    found = frequent_runs(texts, least, 2)
+    for length in range(3, LONGEST + 1):
+        found |= frequent_runs(texts, least, length, context.broadcast(found))
+    count = _window_counter(context.broadcast(found))
     schema = f"lang string, {', '.join(f'{w} string' for w in _WORDS)}, n long"
     windows = texts.mapInArrow(count, schema).groupBy("lang", *_WORDS).agg(F.sum("n").alias("n"))
     length = LONGEST - F.bit_count(F.grouping_id())
