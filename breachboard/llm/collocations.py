@@ -94,12 +94,16 @@ def _texts_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str,
 
 def _run_counter(length: int, frequent: Broadcast | None):
     """Counts runs of words by their hashes, where the two runs that are a word
-    shorter are frequent. Without a map, words and pairs are all counted."""
+    shorter are frequent. Without a map all runs count, and single words do where
+    they belong to a frequent pair."""
 
     def runs_of(texts: list[bytes], language: str) -> np.ndarray:
-        runs = run_hashes(text_words(texts), language, length)
+        runs = run_hashes(text_words(texts), language, max(2, length))
         if frequent is None:
-            return np.concatenate([run[run != 0] for run in runs])
+            return runs[-1][runs[-1] != 0]
+        if length == 1:
+            pairs = _is_frequent(runs[1], frequent.value)
+            return runs[0][pairs | np.append(False, pairs)[:-1]]
         shorter = _is_frequent(runs[-2], frequent.value)
         return runs[-1][(runs[-1] != 0) & shorter & _later(shorter, 1)]
 
@@ -164,9 +168,8 @@ def _windows_batch(counts: Counter[tuple[str | bytes, ...]]) -> pa.RecordBatch:
 def frequent_runs(texts: DataFrame, least: int, length: int, known: Broadcast | None = None) -> np.ndarray:
     """A bit map of the hashes of runs that occur at least ``least`` times.
 
-    These are words and pairs, or runs of ``length`` words whose shorter runs are
-    in ``known``. The map has a fixed size. Runs that share a bit only make
-    windows longer than needed.
+    Of ``length`` words, those count that the runs in ``known`` leave possible. The
+    map has a fixed size. Runs that share a bit only make windows longer than needed.
     """
     slot = F.col("run").bitwiseAND(F.lit((1 << MAP_BITS) - 1)) + 1
     parts = (
@@ -185,7 +188,8 @@ def frequent_runs(texts: DataFrame, least: int, length: int, known: Broadcast |
 
 
 def count_phrases(texts: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
-    """Occurrences of all phrases of up to five words that occur ``least`` times.
+    """Occurrences of all phrases of two to five words that occur ``least`` times,
+    and of the single words in them.
 
     ``texts`` has ``lang`` and ``text``. Returns ``lang``, ``words``, how many
     they are (``length``) and ``n``. One row for each language, of length 0, has
@@ -197,6 +201,7 @@ def count_phrases(texts: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """
     context = texts.sparkSession.sparkContext
     found = frequent_runs(texts, least, 2)
+    found |= frequent_runs(texts, 1, 1, context.broadcast(found))
     for length in range(3, LONGEST + 1):
         found |= frequent_runs(texts, least, length, context.broadcast(found))
     count = _window_counter(context.broadcast(found))
