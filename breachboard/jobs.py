@@ -21,6 +21,7 @@ from breachboard.operators import (
     cleaning,
     models,
     organizations,
+    outlook,
     planning,
     quality,
     reports,
@@ -505,3 +506,18 @@ def team_response_sla(spark: SparkSession, root: str) -> DataFrame:
 
 def trace_resent_files(spark: SparkSession, root: str) -> DataFrame:
     return feed_ops.trace_resent_files(read_feed(spark, root))
+
+
+# Outlook -----------------------------------------------------------------------
+
+
+def attack_follow_ons(spark: SparkSession, root: str) -> DataFrame:
+    return outlook.attack_follow_ons(cleaned_model(spark, root))
+
+
+def resolution_time_curve(spark: SparkSession, root: str) -> DataFrame:
+    return outlook.resolution_time_curve(cleaned_model(spark, root))
+
+
+def unreported_incident_estimate(spark: SparkSession, root: str) -> DataFrame:
+    return outlook.unreported_incident_estimate(_valid_feed(spark, root), raw_model(spark, root).incidents)
