@@ -11,7 +11,6 @@ read back.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +28,7 @@ from breachboard.operators import (
 )
 from breachboard.operators import feed as feed_ops
 from breachboard.plans import extract as extract_plan
-from breachboard.plans import nightly
+from breachboard.plans import loss_model, nightly
 from breachboard.plans import snapshot as snapshot_plan
 from breachboard.plans import suite as suite_plan
 from breachboard.plans.ingest import ingest_feed_batch
@@ -405,36 +404,32 @@ def org_risk_segments(spark: SparkSession, root: str) -> DataFrame:
     return models.org_risk_segments(cleaned_model(spark, root))
 
 
-def _save_loss_model(spark: SparkSession, root: str, location: str) -> models.LossModel:
-    """Train the loss model and store it with its held-out error."""
-    trained = models.train_loss_model(cleaned_model(spark, root))
-    trained.model.write().save(f"{location}/model")
-    trained.metrics.write.parquet(f"{location}/metrics")
-    return trained
-
-
 def loss_estimate_model(spark: SparkSession, root: str) -> DataFrame:
     """Train the loss model, save it for scoring new incidents, store the
     held-out error beside the median baseline, and return the held-out
     predictions."""
-    return _save_loss_model(spark, root, new_location(spark, "loss-model")).predictions
+    state = snapshot_plan.source_state(spark, root)
+    return loss_model.publish_loss_model(spark, cleaned_model(spark, root), state)
 
 
 def score_delivered_incidents(spark: SparkSession, root: str) -> DataFrame:
     """Expected loss of every incident that the feed reports, by the saved loss
-    model; its error beside that of the median is stored with the scores."""
+    model; its error beside that of the median is stored with the scores. A
+    model is only trained if none is stored for the present tables."""
     base = new_location(spark, "loss-scores")
-    _save_loss_model(spark, root, base)
-    delivered = feed_ops.incident_state(_valid_feed(spark, root))
     clean = cleaned_model(spark, root)
+    state = snapshot_plan.source_state(spark, root)
+    saved = loss_model.find_loss_model(spark, state)
+    if saved is None:
+        loss_model.publish_loss_model(spark, clean, state)
+        saved = loss_model.find_loss_model(spark, state)
+    delivered = feed_ops.incident_state(_valid_feed(spark, root))
     incidents = cleaning.clean_incidents(delivered, deduplicated=True)
-    saved = PipelineModel.load(f"{base}/model")
-    models.score_incidents(saved, clean.with_(incidents=incidents)).write.parquet(f"{base}/scores")
+    models.score_incidents(saved.load(), clean.with_(incidents=incidents)).write.parquet(f"{base}/scores")
     scores = spark.read.parquet(f"{base}/scores")
-    median = spark.read.parquet(f"{base}/metrics").first()["training_median"]
     known = scores.join(clean.incidents.select("incident_id"), "incident_id", "left_semi")
-    if median is not None:
-        models.scoring_error(known, median).write.parquet(f"{base}/scoring_error")
+    if saved.training_median is not None:
+        models.scoring_error(known, saved.training_median).write.parquet(f"{base}/scoring_error")
     return scores
 
 

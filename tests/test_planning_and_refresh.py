@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from breachboard import jobs
 from breachboard.model import INCIDENTS_SCHEMA
-from breachboard.operators import organizations, planning, quality
-from breachboard.plans import snapshot
+from breachboard.operators import cleaning, models, organizations, planning, quality
+from breachboard.plans import loss_model, snapshot, suite
 from breachboard.sources.feed import ingest_feed
 from breachboard.sources.tables import read_feed, read_model, scan_table
 from breachboard.sources.workspace import new_location
@@ -100,3 +100,36 @@ def test_every_delivered_incident_gets_an_expected_loss(spark, data_dir):
     delivered = ingest_feed(read_feed(spark, root)).valid.select("incident_id").distinct()
     assert scored.count() == delivered.count()
     assert scored.where("predicted_log10_loss is null or abs(predicted_log10_loss) > 20").count() == 0
+
+
+def test_scoring_uses_the_saved_model_and_beats_the_median(spark, data_dir, monkeypatch):
+    root = str(data_dir / "sf0.1")
+    jobs.loss_estimate_model(spark, root)
+
+    def train(*_):
+        raise AssertionError("a saved model must not be trained again")
+
+    monkeypatch.setattr(loss_model, "train_loss_model", train)
+    incidents = jobs.cleaned_model(spark, root).incidents.select("incident_id")
+    known = jobs.score_delivered_incidents(spark, root).join(incidents, "incident_id", "left_semi")
+    saved = loss_model.find_loss_model(spark, snapshot.source_state(spark, root))
+    error = models.scoring_error(known, saved.training_median).first()
+    assert error.incidents >= 1000
+    assert error.mae_model <= 0.95 * error.mae_median_baseline
+
+
+def test_forecast_beats_repeating_the_year_before(spark, data_dir):
+    months = planning.forecast_monthly_incidents(jobs.cleaned_model(spark, str(data_dir / "sf0.1")))
+    assert months.where("year(month_start) = 2024").agg(F.sum("incidents")).first()[0] >= 10_000
+    error = planning.forecast_error(months).first()
+    assert error.forecast_error <= 0.9 * error.repeat_error
+
+
+def test_report_suite_stores_every_report(spark):
+    index = suite.run_report_suite(spark, make_model(spark), new_location(spark, "t-suite")).collect()
+    assert {r.report for r in index} == set(suite.REPORTS)
+    stored = {r.report: spark.read.parquet(r.location).collect() for r in index}
+    assert {r.report: r.rows for r in index} == {name: len(rows) for name, rows in stored.items()}
+    for name in ("loss_share_by_status", "kpi_summary", "monthly_loss_trend"):
+        cleaned = cleaning.clean_model(make_model(spark))
+        assert not diff_rows(stored[name], suite.REPORTS[name](cleaned).collect())
