@@ -11,12 +11,13 @@ read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from breachboard.model import INCIDENT_COLUMNS, Model
 from breachboard.operators import (
     analytics,
+    anonymous,
     cleaning,
     models,
     organizations,
@@ -377,6 +378,30 @@ def publish_dashboard_extract(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def publish_dashboard_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What merging the feed changes in the flat view, as an extract of its own."""
+    base = new_location(spark, "dashboard-changes")
+    target = quality.deduplicate(raw_model(spark, root).incidents)
+    merge_feed_snapshot(spark, target, _valid_feed(spark, root), f"{base}/merged")
+    touched = spark.read.parquet(f"{base}/merged/incidents").where("change <> 'unchanged'")
+    incidents = cleaning.clean_incidents(touched.select(*INCIDENT_COLUMNS), deduplicated=True)
+    return extract_plan.publish_dashboard_changes(spark, cleaned_model(spark, root), incidents, base)
+
+
+def publish_anonymous_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents as open data, with the number of those held back beside them."""
+    base = new_location(spark, "open-data")
+    clean = cleaned_model(spark, root)
+    unified = organizations.unify_organizations(clean.organizations)
+    held_back = Observation()
+    rows = anonymous.anonymous_incidents(clean, unified).observe(
+        held_back, F.count_if(F.col("detail").isNull()).alias("held_back")
+    )
+    rows.where("detail is not null").write.parquet(f"{base}/incidents")
+    spark.createDataFrame([held_back.get], "held_back long").write.parquet(f"{base}/held_back")
+    return spark.read.parquet(f"{base}/incidents")
+
+
 def incident_report_suite(spark: SparkSession, root: str) -> DataFrame:
     return suite_plan.run_report_suite(spark, raw_model(spark, root), new_location(spark, "report-suite"))
 
