@@ -152,11 +152,7 @@ def linked_fingerprints(prints: DataFrame) -> DataFrame:
     Such a pattern has at most 65 fingerprints around it, all within two bits
     of each other, so linking them to the smallest keeps every connection.
     """
-    cells = prints.select("bits", F.explode(_grid_cells(F.col("bits"))).alias("cell")).where(
-        "cell is not null"
-    )
-    sizes = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = cells.join(sizes, "cell").checkpoint()
+    shared = _shared_cells(prints).checkpoint()
 
     sparse = shared.where(F.col("size") <= CROWDED_CELL).select("cell", "bits")
     other = sparse.select("cell", F.col("bits").alias("dst"))
@@ -175,6 +171,19 @@ def linked_fingerprints(prints: DataFrame) -> DataFrame:
     return pairs.select(F.col("bits").alias("src"), "dst").union(hubs.where("src <> dst")).distinct()
 
 
+def _shared_cells(prints: DataFrame) -> DataFrame:
+    """Each fingerprint with its cells that others have too, and their ``size``.
+
+    Spark estimates the cells by the size of the fingerprints, of which each has up to
+    33 cells. Without the hint it would take them for a table small enough to broadcast.
+    """
+    cells = prints.select("bits", F.explode(_grid_cells(F.col("bits"))).alias("cell")).where(
+        "cell is not null"
+    )
+    sizes = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    return cells.hint("merge").join(sizes, "cell")
+
+
 def _unit(bit: int) -> Column:
     """The long with only ``bit`` set."""
     return F.shiftleft(F.lit(1).cast("long"), bit)

@@ -3,6 +3,7 @@
 import random
 
 import xxhash
+from pyspark.sql import functions as F
 
 from breachboard.llm import simhash as sim
 
@@ -73,5 +74,14 @@ def test_crowded_cells_lose_no_link(spark, monkeypatch):
     assert {k: groups.get(p, p) for k, p in numbered.items()} == {k: numbered[v] for k, v in want.items()}
 
 
+def test_cells_of_many_fingerprints_are_not_broadcast(spark):
+    """Their number is a multiple of that of the fingerprints, whose size Spark goes by."""
+    prints = spark.range(20_000).select(F.xxhash64("id").alias("bits")).distinct()
+    cells = sim._shared_cells(prints)
+    cells.collect()
+    plan = cells._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_empty_table(spark):
     assert sim.near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
