@@ -1,6 +1,9 @@
 """Whole incident rows are shuffled once and sorted only in small parts."""
 
-from breachboard.operators import quality
+import datetime as dt
+
+from breachboard.model import FEED_SCHEMA
+from breachboard.operators import feed, quality
 from breachboard.plans import snapshot
 from breachboard.sources.workspace import new_location
 
@@ -22,3 +25,14 @@ def test_storing_by_year_keeps_the_partitions(spark):
     stored = spark.read.parquet(path)
     assert stored.groupBy("year").count().orderBy("year").collect() == [(2024, 20), (2025, 20)]
     assert len(stored.inputFiles()) == 8
+
+
+def test_known_ids_are_dealt_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_SORTED_AT_ONCE", 10)
+    # Made-up delivery of two incidents, of which one is known.
+    rows = [("f.csv", k, f"{i},2024-03-01,5,2,High,Resolved,1.00,7,5,3", dt.datetime(2024, 3, 2)) for k, i in ((2, 7), (3, 5000))]
+    audit = feed.feed_delivery_audit(
+        spark.createDataFrame(rows, FEED_SCHEMA), spark.range(1000).selectExpr("id as incident_id")
+    )
+    assert ", 100), REPARTITION_BY_NUM" in audit._jdf.queryExecution().executedPlan().toString()
+    assert [(r.new_ids, r.restated_ids) for r in audit.collect()] == [(1, 1)]
