@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from breachboard.model import FEED_SCHEMA
+from breachboard.model import FEED_SCHEMA, INCIDENTS_SCHEMA
 from breachboard.operators import feed, quality
 from breachboard.plans import snapshot
 from breachboard.sources.workspace import new_location
@@ -36,3 +36,26 @@ def test_known_ids_are_dealt_by_their_number(spark, monkeypatch):
     )
     assert ", 100), REPARTITION_BY_NUM" in audit._jdf.queryExecution().executedPlan().toString()
     assert [(r.new_ids, r.restated_ids) for r in audit.collect()] == [(1, 1)]
+
+
+def test_a_merge_leaves_dealt_incidents_where_they_are(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_SORTED_AT_ONCE", 10)
+    # Made-up incidents with a number and an organisation only.
+    rows = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in INCIDENTS_SCHEMA if f.name not in ("incident_id", "org_id")]
+    raw = spark.range(1000).selectExpr("id AS incident_id", "1L AS org_id", *rows)
+    valid = spark.range(999, 1001).selectExpr(
+        "id AS incident_id", "2L AS org_id", *rows, "now() AS received_at", "'f.csv' AS file_name", "id AS line_no"
+    )
+    changes = feed.merge_changes(quality.deduplicate(raw), valid, quality.parts_by_key(raw))
+    assert changes.rdd.getNumPartitions() == 100
+    touched = changes.where("change <> 'unchanged'").select("incident_id", "org_id", "change", "previous.org_id")
+    assert sorted(map(tuple, touched.collect())) == [(999, 2, "replaced", 1), (1000, 2, "inserted", None)]
+    assert changes.where("change = 'unchanged' AND previous IS NULL AND org_id = 1").count() == 999
+
+
+def test_known_keys_are_looked_up_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_SORTED_AT_ONCE", 10)
+    rows = spark.createDataFrame([(5, "a"), (5, "b"), (5000, "c"), (None, "d")], "id long, t string")
+    found = quality.rows_of_known_keys(rows, spark.range(1000), "id")
+    assert found.rdd.getNumPartitions() == 100
+    assert sorted(map(tuple, found.collect())) == [(5, "a"), (5, "b")]
