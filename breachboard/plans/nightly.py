@@ -13,10 +13,16 @@ from breachboard.plans.snapshot import read_snapshot, write_clean_model
 
 
 def nightly_refresh(
-    spark: SparkSession, raw_target: DataFrame, before: Model, lines: DataFrame, location: str
+    spark: SparkSession,
+    raw_target: DataFrame,
+    before: Model,
+    lines: DataFrame,
+    location: str,
+    parts: int | None = None,
 ) -> DataFrame:
-    """Merge delivered ``lines`` into ``raw_target`` (one row per incident) and
-    report the change against ``before``, the cleaned model so far.
+    """Merge delivered ``lines`` into ``raw_target`` (one row per incident, dealt by
+    id in ``parts`` partitions if given) and report the change against ``before``,
+    the cleaned model so far.
 
     Writes under ``location``, which is new in each run, so the earlier
     snapshot stays readable whatever happens: ``feed`` (valid and malformed
@@ -25,7 +31,7 @@ def nightly_refresh(
     """
     base = location.rstrip("/")
     valid = ingest_feed_batch(spark, lines, f"{base}/feed")
-    merged = cleaning.clean_incidents(feed.merge_into(raw_target, valid), deduplicated=True)
+    merged = cleaning.clean_incidents(feed.merge_into(raw_target, valid, parts), deduplicated=True)
     write_clean_model(before.with_(incidents=merged), f"{base}/snapshot")
     return changes_by_sector(before, read_snapshot(spark, f"{base}/snapshot"))
 
