@@ -8,6 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from breachboard.operators.joins import bounded_broadcast
+
+#: So many pairs of ids take less than 100 MB in a broadcast.
+BROADCAST_PAIRS = 1_000_000
+
 
 def _composed(names: Column) -> Column:
     """Names with letters and their accents composed (NFC).
@@ -53,9 +58,12 @@ def unify_organizations(organizations: DataFrame) -> DataFrame:
 
 def with_unified_ids(incidents: DataFrame, unified: DataFrame) -> DataFrame:
     """Incidents with ``org_id`` replaced by the unified id. NULL and unknown
-    ids stay as they are."""
+    ids stay as they are.
+
+    Only ids that change are looked up. Up to ``BROADCAST_PAIRS`` of them leave the
+    incidents where they are; more are joined by a shuffle."""
     ids = unified.where("org_id <> unified_org_id").select("org_id", "unified_org_id")
-    return incidents.join(ids, "org_id", "left").select(
+    return incidents.join(bounded_broadcast(ids, BROADCAST_PAIRS), "org_id", "left").select(
         *(
             F.coalesce("unified_org_id", "org_id").alias("org_id") if c == "org_id" else F.col(c)
             for c in incidents.columns

@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+from breachboard import jobs
 from breachboard.model import FEED_SCHEMA, INCIDENTS_SCHEMA
-from breachboard.operators import feed, quality
+from breachboard.operators import cleaning, feed, organizations, quality
 from breachboard.plans import snapshot
 from breachboard.sources.workspace import new_location
+from tests.fixtures import incident, make_model
 
 
 def test_rows_are_dealt_before_they_are_sorted(spark, monkeypatch):
@@ -59,3 +61,35 @@ def test_known_keys_are_looked_up_in_small_parts(spark, monkeypatch):
     found = quality.rows_of_known_keys(rows, spark.range(1000), "id")
     assert found.rdd.getNumPartitions() == 100
     assert sorted(map(tuple, found.collect())) == [(5, "a"), (5, "b")]
+
+
+def test_unifying_organisations_deduplicates_incidents_once(spark, monkeypatch):
+    # Made-up incidents: one is repeated, one has no organisation and one an unknown one.
+    model = make_model(
+        spark,
+        [incident(1, org=1), incident(1, org=1), incident(2, org=2), incident(3, org=2), incident(4, org=None), incident(5, org=99)],
+        organizations=[(1, "Acme", None, None), (2, "ACME ", None, None), (3, "Bolt", None, None)],
+    )
+    calls, base, deduplicate = [], new_location(spark, "t-unified"), quality.deduplicate
+    monkeypatch.setattr(jobs, "raw_model", lambda *_: model)
+    monkeypatch.setattr(jobs, "cleaned_model", lambda *_: calls.append("cleaned") or cleaning.clean_model(model))
+    monkeypatch.setattr(jobs, "new_location", lambda *_: base)
+    monkeypatch.setattr(quality, "deduplicate", lambda rows: calls.append("deduplicated") or deduplicate(rows))
+    found = jobs.unify_organizations(spark, "")
+    assert sorted(map(tuple, found.collect())) == [(1, 1, "Acme", 1), (2, 1, "Acme", 2), (3, 3, "Bolt", 0)]
+    assert calls == ["deduplicated"]
+    stored = snapshot.read_incidents_by_year(spark, f"{base}/incidents").select("incident_id", "org_id")
+    assert sorted(map(tuple, stored.collect())) == [(1, 1), (2, 1), (3, 1), (4, None), (5, 99)]
+
+
+def test_unified_ids_leave_incidents_where_they_are(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        unified = spark.range(100).selectExpr("id AS org_id", "id - id % 2 AS unified_org_id")
+        moved = organizations.with_unified_ids(spark.range(0, 200, 1, 3).selectExpr("id AS org_id"), unified)
+        assert "SortMergeJoin" not in moved._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.org_id for r in moved.collect()) == sorted([i - i % 2 for i in range(100)] + [*range(100, 200)])
+    finally:
+        spark.conf.set(threshold, before)
