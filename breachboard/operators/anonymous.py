@@ -28,15 +28,17 @@ def anonymous_incidents(m: Model, unified: DataFrame, least: int = LEAST_ORGANIZ
     be published. Organisations recorded under several ids in ``unified`` count once.
 
     Precision is decided over distinct organisations by place, so incidents are only
-    joined with a small table of places.
+    joined with a small table of places. Names of attacks are added after the
+    organisations, so that a shuffle for these doesn't carry them.
     """
     shared_root(m.incidents.sparkSession)
     orgs = m.organizations.select("org_id", "sector", "city").join(
         unified.select("org_id", "unified_org_id"), "org_id"
     )
     attacks = bounded_broadcast(m.attack_types.select("attack_type_id", "attack_name"))
-    incidents = m.incidents.join(attacks, "attack_type_id").withColumn("month_start", month_start("incident_date"))
-    hit = incidents.select("org_id", "month_start").distinct().join(orgs, "org_id")
+    incidents = m.incidents.withColumn("month_start", month_start("incident_date"))
+    known = incidents.join(attacks, "attack_type_id", "left_semi")
+    hit = known.select("org_id", "month_start").distinct().join(orgs, "org_id")
     left = hit.select(*PLACE, "unified_org_id").distinct().checkpoint()
     places = None
     for detail in (3, 2, 1):
@@ -50,7 +52,8 @@ def anonymous_incidents(m: Model, unified: DataFrame, least: int = LEAST_ORGANIZ
         left = left.alias("left").join(enough, shared, "left_anti").checkpoint()
     place = bounded_broadcast(places.checkpoint()).alias("place")
     same = reduce(and_, (F.col(f"i.{c}").eqNullSafe(F.col(f"place.{c}")) for c in PLACE))
-    return incidents.join(orgs, "org_id").alias("i").join(place, same, "left").select(
+    named = incidents.join(orgs, "org_id").join(attacks, "attack_type_id").alias("i")
+    return named.join(place, same, "left").select(
         F.when(F.col("detail") >= 1, F.col("i.month_start")).alias("month_start"),
         F.when(F.col("detail") >= 2, F.col("i.sector")).alias("sector"),
         F.when(F.col("detail") >= 3, F.col("i.city")).alias("city"),

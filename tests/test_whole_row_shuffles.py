@@ -2,9 +2,12 @@
 
 import datetime as dt
 
+import pytest
+
 from breachboard import jobs
 from breachboard.model import FEED_SCHEMA, INCIDENTS_SCHEMA
 from breachboard.operators import cleaning, feed, organizations, quality
+from breachboard.operators.anonymous import anonymous_incidents
 from breachboard.plans import snapshot
 from breachboard.sources.workspace import new_location
 from tests.fixtures import incident, make_model
@@ -82,14 +85,30 @@ def test_unifying_organisations_deduplicates_incidents_once(spark, monkeypatch):
     assert sorted(map(tuple, stored.collect())) == [(1, 1), (2, 1), (3, 1), (4, None), (5, 99)]
 
 
-def test_unified_ids_leave_incidents_where_they_are(spark):
+@pytest.fixture
+def only_asked_broadcasts(spark):
+    """Spark broadcasts only tables that the code marks for it."""
     threshold = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(threshold)
     spark.conf.set(threshold, "-1")
-    try:
-        unified = spark.range(100).selectExpr("id AS org_id", "id - id % 2 AS unified_org_id")
-        moved = organizations.with_unified_ids(spark.range(0, 200, 1, 3).selectExpr("id AS org_id"), unified)
-        assert "SortMergeJoin" not in moved._jdf.queryExecution().executedPlan().toString()
-        assert sorted(r.org_id for r in moved.collect()) == sorted([i - i % 2 for i in range(100)] + [*range(100, 200)])
-    finally:
-        spark.conf.set(threshold, before)
+    yield
+    spark.conf.set(threshold, before)
+
+
+def test_unified_ids_leave_incidents_where_they_are(spark, only_asked_broadcasts):
+    unified = spark.range(100).selectExpr("id AS org_id", "id - id % 2 AS unified_org_id")
+    moved = organizations.with_unified_ids(spark.range(0, 200, 1, 3).selectExpr("id AS org_id"), unified)
+    assert "SortMergeJoin" not in moved._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.org_id for r in moved.collect()) == sorted([i - i % 2 for i in range(100)] + [*range(100, 200)])
+
+
+def small_tables_come_last(rows):
+    """Whether no table is broadcast to what a sort merge join shuffles."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return "BroadcastHashJoin" not in plan[plan.index("SortMergeJoin") :]
+
+
+def test_open_data_shuffles_no_names_of_attacks(spark, only_asked_broadcasts):
+    model = make_model(spark)
+    unified = organizations.unify_organizations(model.organizations)
+    assert small_tables_come_last(anonymous_incidents(model, unified))
