@@ -8,6 +8,7 @@ from breachboard import jobs
 from breachboard.model import FEED_SCHEMA, INCIDENTS_SCHEMA
 from breachboard.operators import cleaning, feed, organizations, quality
 from breachboard.operators.anonymous import anonymous_incidents
+from breachboard.operators.reports import flat_incidents
 from breachboard.plans import snapshot
 from breachboard.sources.workspace import new_location
 from tests.fixtures import incident, make_model
@@ -112,3 +113,7 @@ def test_open_data_shuffles_no_names_of_attacks(spark, only_asked_broadcasts):
     model = make_model(spark)
     unified = organizations.unify_organizations(model.organizations)
     assert small_tables_come_last(anonymous_incidents(model, unified))
+
+
+def test_flat_view_shuffles_no_texts_of_small_tables(spark, only_asked_broadcasts):
+    assert small_tables_come_last(flat_incidents(make_model(spark), view_name=None))
